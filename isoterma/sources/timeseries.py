@@ -1,0 +1,33 @@
+"""Time-series layout: readings partitioned by month, ordered by station and time."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from isoterma.functions.time import month_start
+
+
+def timeseries_layout(df: DataFrame, time_col: str = "fecha", key_col: str = "estacion_id", month_col: str = "mes") -> DataFrame:
+    """Add the month column and arrange rows for a month-partitioned write.
+
+    Range partitioning on (month, key, time) spreads one month, or one hot
+    station, over many tasks instead of sending a whole month to one task;
+    each task then sorts its slice so that every file holds a contiguous,
+    ordered run of (station, time).
+    """
+    with_month = df.withColumn(month_col, month_start(F.col(time_col)))
+    order = [month_col, key_col, time_col]
+    return with_month.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def write_timeseries_table(
+    df: DataFrame,
+    path: str,
+    time_col: str = "fecha",
+    key_col: str = "estacion_id",
+    month_col: str = "mes",
+) -> None:
+    """Write ``df`` partitioned by month into a new folder ``path``."""
+    laid_out = timeseries_layout(df, time_col, key_col, month_col)
+    laid_out.write.mode("errorifexists").partitionBy(month_col).parquet(path)
