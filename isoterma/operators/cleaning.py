@@ -407,7 +407,7 @@ FROM (
       CASE WHEN unidadmedida IS NULL THEN 'unidad_nula' END,
       CASE WHEN fechaobservacion IS NULL THEN 'fecha_nula' END,
       CASE WHEN fechaobservacion IS NOT NULL AND ({FEED_TIME_SQL}) IS NULL THEN 'fecha_invalida' END
-    ], x -> x IS NOT NULL) AS motivos
+    ], lambda x: x IS NOT NULL) AS motivos
   FROM datos_provisionales)
 WHERE len(motivos) > 0
 """

@@ -14,6 +14,7 @@ reach) unless the caller names another shared folder.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 import time
 import uuid
 
@@ -111,16 +112,27 @@ class VersionedStore:
         return self.current_version() is not None
 
     def commit(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> str:
-        """Write all ``tables`` into a new version, then commit it."""
-        version = _new_version()
+        """Write all ``tables`` as Parquet into a new version, then commit it."""
         partition_by = partition_by or {}
-        for name, df in tables.items():
-            writer = df.write.mode("errorifexists")
-            if name in partition_by:
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(f"{self.root}/v={version}/{name}")
+
+        def parquet_writer(name: str, df: DataFrame):
+            def write(path: str) -> None:
+                writer = df.write.mode("errorifexists")
+                if name in partition_by:
+                    writer = writer.partitionBy(*partition_by[name])
+                writer.parquet(path)
+
+            return write
+
+        return self.commit_with({name: parquet_writer(name, df) for name, df in tables.items()})
+
+    def commit_with(self, writers: dict[str, Callable[[str], None]]) -> str:
+        """Call each writer with its folder in a new version, then commit the version."""
+        version = _new_version()
+        for name, write in writers.items():
+            write(f"{self.root}/v={version}/{name}")
         record = self.spark.createDataFrame(
-            [(version, ",".join(sorted(tables)), time.time_ns())], _COMMIT_SCHEMA
+            [(version, ",".join(sorted(writers)), time.time_ns())], _COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(self._log)
         return version
