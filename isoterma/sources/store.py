@@ -175,12 +175,17 @@ class BatchLog:
         row = log.agg(F.max("max_id").alias("m")).first()
         return int(row["m"] or 0)
 
-    def append(self, batch_id: int, df: DataFrame, id_column: str | None = None) -> bool:
+    def append(
+        self, batch_id: int, df: DataFrame, id_column: str | None = None, partition_by: list[str] | None = None
+    ) -> bool:
         """Write one batch, then commit it; returns False when it was already there."""
         if self.committed(batch_id):
             return False
         path = f"{self.root}/data/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         written = self.spark.read.schema(self.schema).parquet(path)
         stats = written.agg(
             F.count(F.lit(1)).alias("rows"),
@@ -197,8 +202,8 @@ class BatchLog:
         log = self.commits()
         if log is None:
             return self.spark.createDataFrame([], self.schema)
-        first = log.groupBy("batch_id").agg(F.min_by("path", "committed_at").alias("path"))
-        paths = [r["path"] for r in first.collect()]
+        first = log.groupBy("batch_id").agg(F.min_by(F.struct("path", "rows"), "committed_at").alias("b"))
+        paths = [r["path"] for r in first.select("b.path", "b.rows").where(F.col("rows") > 0).collect()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
