@@ -18,7 +18,10 @@ def json_type(value: Column) -> Column:
     """JSON type name of a variant value.
 
     One of null, boolean, integer, decimal, string, array, object; NULL when
-    the field is absent.
+    the field is absent.  A JSON integer that fits 64 bits is ``BIGINT`` in a
+    variant and a longer one ``DECIMAL(p,0)`` with at least 19 digits; a
+    number written with a point keeps ``DECIMAL`` even when its fraction is
+    zero (``4.0`` becomes ``DECIMAL(1,0)``), so it stays a decimal.
     """
     kind = F.schema_of_variant(value)
     return (
@@ -26,7 +29,7 @@ def json_type(value: Column) -> Column:
         .when(F.is_variant_null(value), "null")
         .when(kind == "BOOLEAN", "boolean")
         .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), "integer")
+        .when(kind.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$"), "integer")
         .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), "decimal")
         .when(kind == "STRING", "string")
         .when(kind.startswith("ARRAY"), "array")
