@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+# Partition column naming the micro-batch attempt that wrote a row.
+BATCH_COLUMN = "_lote"
+
 _COMMIT_SCHEMA = StructType(
     [
         StructField("version", StringType(), False),
@@ -175,35 +178,49 @@ class BatchLog:
         row = log.agg(F.max("max_id").alias("m")).first()
         return int(row["m"] or 0)
 
+    @property
+    def _data(self) -> str:
+        return f"{self.root}/data"
+
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema.fields, StructField(BATCH_COLUMN, StringType(), True)])
+
     def append(
         self, batch_id: int, df: DataFrame, id_column: str | None = None, partition_by: list[str] | None = None
     ) -> bool:
-        """Write one batch, then commit it; returns False when it was already there."""
+        """Write one batch, then commit it; returns False when it was already there.
+
+        All batches share one table folder, partitioned by ``partition_by`` and
+        then by a batch column unique to this attempt, so an attempt that
+        stops before its commit leaves files no reader selects.
+        """
         if self.committed(batch_id):
             return False
-        path = f"{self.root}/data/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        written = self.spark.read.schema(self.schema).parquet(path)
+        lote = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        tagged = df.withColumn(BATCH_COLUMN, F.lit(lote))
+        tagged.write.mode("append").partitionBy(*(partition_by or []), BATCH_COLUMN).parquet(self._data)
+        written = self._scan([lote])
         stats = written.agg(
             F.count(F.lit(1)).alias("rows"),
             (F.max(id_column) if id_column else F.lit(None).cast("bigint")).alias("max_id"),
         ).first()
         record = self.spark.createDataFrame(
-            [(batch_id, path, int(stats["rows"]), stats["max_id"], time.time_ns())], _BATCH_SCHEMA
+            [(batch_id, lote, int(stats["rows"]), stats["max_id"], time.time_ns())], _BATCH_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(self._log)
         return True
 
+    def _scan(self, lotes: list[str]) -> DataFrame:
+        stored = self.spark.read.schema(self._stored_schema()).option("basePath", self._data).parquet(self._data)
+        return stored.where(F.col(BATCH_COLUMN).isin(lotes)).drop(BATCH_COLUMN)
+
     def read(self) -> DataFrame:
         """Rows of every committed batch (the first commit of a batch wins)."""
         log = self.commits()
         if log is None:
             return self.spark.createDataFrame([], self.schema)
         first = log.groupBy("batch_id").agg(F.min_by(F.struct("path", "rows"), "committed_at").alias("b"))
-        paths = [r["path"] for r in first.select("b.path", "b.rows").where(F.col("rows") > 0).collect()]
-        if not paths:
+        lotes = [r["path"] for r in first.select("b.path", "b.rows").where(F.col("rows") > 0).collect()]
+        if not lotes:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._scan(lotes)
