@@ -53,12 +53,16 @@ def as_number(value: Column) -> Column:
     return F.when(json_type(value).isin("integer", "decimal"), F.try_variant_get(value, "$", "double"))
 
 
-def as_document_time(value: Column) -> Column:
-    """A reading time string read as a UTC instant, or NULL.
+def document_time_text(text: Column) -> Column:
+    """A reading time text read as a UTC instant, or NULL.
 
     Accepts ``YYYY-MM-DD``, then ``T`` or one blank, then ``HH:MM:SS`` and an
     optional ``Z``; the date and time must exist.
     """
-    text = as_string(value)
     iso = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8), F.lit("+00:00"))
     return F.when(text.rlike(DOCUMENT_TIME_PATTERN), F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
+
+
+def as_document_time(value: Column) -> Column:
+    """A JSON string holding a reading time (see ``document_time_text``) as an instant, or NULL."""
+    return document_time_text(as_string(value))

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isoterma.functions.ids import document_id
-from isoterma.functions.json import as_document_time, as_integer, as_number, as_string, field
+from isoterma.functions.json import document_time_text
 from isoterma.functions.time import instant_to_utc_wall_clock, month_start, wall_clock_as_utc
-from isoterma.operators.validation import READING_FIELDS, parsed_documents
+from isoterma.operators.validation import READING_FIELDS, document_rules, field_checks
 
 DIMENSION_COLLECTIONS = ["departamentos", "zonas", "municipios", "estaciones", "sensores"]
 
@@ -116,22 +116,38 @@ def to_export_shape(obs: DataFrame) -> DataFrame:
     )
 
 
+def typed_fields(checked: DataFrame) -> list[Column]:
+    """Typed reading fields from the staged columns of ``validation.field_checks``."""
+
+    def value(f: str, kinds: tuple[str, ...], as_type: str) -> Column:
+        return F.when(F.col(f"_tipo_{f}").isin(*kinds), F.try_variant_get(F.col(f"_v_{f}"), "$", as_type))
+
+    return [
+        value("codigo", ("integer",), "bigint").alias("codigo"),
+        value("estacion_codigo", ("string",), "string").alias("estacion_codigo"),
+        value("sensor_codigo", ("string",), "string").alias("sensor_codigo"),
+        value("valor", ("integer", "decimal"), "double").alias("valor"),
+        value("unidad_medida", ("string",), "string").alias("unidad_medida"),
+        document_time_text(value("fecha", ("string",), "string")).alias("fecha"),
+    ]
+
+
 def read_json_documents(docs: DataFrame) -> DataFrame:
     """Typed fields of raw reading documents; a missing or mistyped field is NULL."""
-    parsed = parsed_documents(docs)
-    doc = F.col("_doc")
+    checked = field_checks(docs)
     keys = F.json_object_keys(F.col("documento"))
-    extra = F.array_sort(F.array_except(F.coalesce(keys, F.array().cast("array<string>")), F.array(*[F.lit(f) for f in READING_FIELDS])))
-    return parsed.select(
-        "doc_id",
-        as_integer(field(doc, "codigo")).alias("codigo"),
-        as_string(field(doc, "estacion_codigo")).alias("estacion_codigo"),
-        as_string(field(doc, "sensor_codigo")).alias("sensor_codigo"),
-        as_number(field(doc, "valor")).alias("valor"),
-        as_string(field(doc, "unidad_medida")).alias("unidad_medida"),
-        as_document_time(field(doc, "fecha")).alias("fecha"),
-        F.when(doc.isNotNull(), extra).alias("campos_extra"),
-    )
+    others = F.array_except(F.coalesce(keys, F.array().cast("array<string>")), F.array(*[F.lit(f) for f in READING_FIELDS]))
+    extra = F.when(F.col("_doc").isNotNull(), F.array_sort(others))
+    return checked.select("doc_id", *typed_fields(checked), extra.alias("campos_extra"))
+
+
+def judge_documents(docs: DataFrame) -> DataFrame:
+    """Raw documents with their typed fields, broken rules and verdict, parsed once."""
+    checked = field_checks(docs)
+    rules = document_rules(checked)
+    return checked.select(
+        "doc_id", "archivo", "recibido", "documento", *typed_fields(checked), rules.alias("reglas")
+    ).withColumn("valido", F.size("reglas") == 0)
 
 
 def reconcile_migration(obs: DataFrame, migrated: DataFrame) -> DataFrame:

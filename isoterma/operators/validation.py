@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isoterma.functions.json import as_document_time, as_number, as_string, field, json_type
+from isoterma.functions.json import document_time_text, field, json_type
 from isoterma.schemas import RAW_FEED_SOURCE_COLUMNS
 
 # Column limits of the relational model, in characters.
@@ -298,68 +298,77 @@ def parsed_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_doc", F.try_parse_json("documento"))
 
 
-def _field_errors(doc: Column) -> Column:
-    """Array of (campo, falta, tipo, ok) structs, one per required field."""
-    items = []
-    for name in READING_FIELDS:
-        value = field(doc, name)
-        if name == "codigo":
-            ok = json_type(value) == "integer"
-        elif name == "valor":
-            ok = json_type(value).isin("integer", "decimal")
-        elif name == "fecha":
-            ok = as_document_time(value).isNotNull()
+def field_checks(docs: DataFrame) -> DataFrame:
+    """Documents with, per required field ``f``: ``_falta_f``, ``_tipo_f`` and ``_ok_f``.
+
+    The work is staged in projections so that each field is extracted from
+    the parsed document once and its JSON type derived once; the rules then
+    read plain columns.
+    """
+    parsed = parsed_documents(docs)
+    doc = F.col("_doc")
+    values = parsed.withColumns({f"_v_{f}": field(doc, f) for f in READING_FIELDS})
+    typed = values.withColumns({f"_tipo_{f}": json_type(F.col(f"_v_{f}")) for f in READING_FIELDS})
+    fecha_text = F.when(F.col("_tipo_fecha") == "string", F.try_variant_get(F.col("_v_fecha"), "$", "string"))
+    checks = {}
+    for f in READING_FIELDS:
+        tipo = F.col(f"_tipo_{f}")
+        if f == "codigo":
+            ok = tipo == "integer"
+        elif f == "valor":
+            ok = tipo.isin("integer", "decimal")
+        elif f == "fecha":
+            ok = document_time_text(fecha_text).isNotNull()
         else:
-            ok = json_type(value) == "string"
-        items.append(
-            F.struct(
-                F.lit(name).alias("campo"),
-                value.isNull().alias("falta"),
-                json_type(value).alias("tipo"),
-                F.coalesce(ok, F.lit(False)).alias("ok"),
-            )
-        )
-    return F.array(*items)
+            ok = tipo == "string"
+        checks[f"_falta_{f}"] = F.col(f"_v_{f}").isNull()
+        checks[f"_ok_{f}"] = F.coalesce(ok, F.lit(False))
+    return typed.withColumns(checks)
+
+
+def _per_field(checked: DataFrame, wanted) -> DataFrame:
+    """One row per document and required field for which ``wanted(falta, ok)`` holds."""
+    items = F.array(
+        *[
+            F.when(wanted(F.col(f"_falta_{f}"), F.col(f"_ok_{f}")), F.struct(F.lit(f).alias("campo"), F.col(f"_tipo_{f}").alias("tipo")))
+            for f in READING_FIELDS
+        ]
+    )
+    return checked.select("doc_id", F.explode(F.array_compact(items)).alias("f"))
 
 
 def check_required_fields(docs: DataFrame) -> DataFrame:
     """(doc_id, field) for every required field absent from a document."""
-    parsed = parsed_documents(docs)
-    exploded = parsed.select("doc_id", F.explode(_field_errors(F.col("_doc"))).alias("f"))
-    return exploded.where(F.col("f.falta")).select("doc_id", F.col("f.campo").alias("campo"))
+    found = _per_field(field_checks(docs), lambda falta, ok: falta)
+    return found.select("doc_id", F.col("f.campo").alias("campo"))
 
 
 def check_field_types(docs: DataFrame) -> DataFrame:
     """(doc_id, field, JSON type found) for every present field of the wrong type."""
-    parsed = parsed_documents(docs)
-    exploded = parsed.select("doc_id", F.explode(_field_errors(F.col("_doc"))).alias("f"))
-    return exploded.where(~F.col("f.falta") & ~F.col("f.ok")).select(
-        "doc_id", F.col("f.campo").alias("campo"), F.col("f.tipo").alias("tipo")
-    )
+    found = _per_field(field_checks(docs), lambda falta, ok: ~falta & ~ok)
+    return found.select("doc_id", F.col("f.campo").alias("campo"), F.col("f.tipo").alias("tipo"))
 
 
-def document_rules(doc: Column) -> Column:
-    """Sorted array of the readings-collection rules a parsed document breaks."""
-    checks = _field_errors(doc)
-    by_field = F.transform(
-        checks,
-        lambda f: F.when(f["falta"], F.concat(F.lit("requerido:"), f["campo"])).when(
-            ~f["ok"], F.concat(F.lit("tipo:"), f["campo"])
-        ),
-    )
-    unit = as_string(field(doc, "unidad_medida"))
-    value = as_number(field(doc, "valor"))
-    extra = F.array(
+def document_rules(checked: DataFrame) -> Column:
+    """Sorted array of the readings-collection rules a document of ``field_checks`` breaks."""
+    by_field = [
+        F.when(F.col(f"_falta_{f}"), F.lit(f"requerido:{f}")).when(~F.col(f"_ok_{f}"), F.lit(f"tipo:{f}"))
+        for f in READING_FIELDS
+    ]
+    unit = F.when(F.col("_tipo_unidad_medida") == "string", F.try_variant_get(F.col("_v_unidad_medida"), "$", "string"))
+    value = F.when(F.col("_tipo_valor").isin("integer", "decimal"), F.try_variant_get(F.col("_v_valor"), "$", "double"))
+    extra = [
         F.when(F.char_length(unit) < 2, F.lit("longitud:unidad_medida")),
         F.when(~value.between(-50.0, 100.0), F.lit("rango:valor")),
-    )
-    return F.array_sort(F.array_compact(F.concat(by_field, extra)))
+    ]
+    return F.array_sort(F.array_compact(F.array(*by_field, *extra)))
 
 
 def validate_reading_documents(docs: DataFrame) -> DataFrame:
     """Each document with the rules it breaks and whether it is valid."""
-    parsed = parsed_documents(docs).withColumn("reglas", document_rules(F.col("_doc")))
-    return parsed.select("doc_id", (F.size("reglas") == 0).alias("valido"), "reglas")
+    checked = field_checks(docs)
+    judged = checked.withColumn("reglas", document_rules(checked))
+    return judged.select("doc_id", (F.size("reglas") == 0).alias("valido"), "reglas")
 
 
 # Reference SQL (DuckDB) over the table views.

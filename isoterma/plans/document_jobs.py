@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from isoterma import schemas
-from isoterma.operators import documents, validation
+from isoterma.operators import documents
 from isoterma.operators.validation import ModelTables
 from isoterma.plans.tables import StationTables
 from isoterma.sources.files import export_json_lines, read_json_lines
@@ -24,6 +24,9 @@ MEDICIONES_LAID_OUT = StructType([*schemas.MEDICIONES.fields, StructField("mes",
 OBSERVACIONES_LAID_OUT = StructType([*schemas.OBSERVACIONES.fields, StructField("mes", DateType(), True)])
 
 
+VALID_FIELDS = ["codigo", "estacion_codigo", "sensor_codigo", "valor", "unidad_medida", "fecha"]
+
+
 def _store(spark: SparkSession, job: str, tables_dir: str) -> VersionedStore:
     return VersionedStore(spark, shared_dir(spark, job, source_key(tables_dir)))
 
@@ -36,21 +39,35 @@ def read_json_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_reading_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every raw document; store valid documents and a quarantine of the rest.
 
-    The verdict is computed once and checkpointed so the two writes and the
-    returned result agree row for row.
+    Documents are parsed and judged once into a verdict table; the valid
+    collection and the quarantine are then cut from that written table, so
+    all three agree row for row.
     """
     docs = StationTables(spark, tables_dir).mediciones_json
-    judged = docs.join(validation.validate_reading_documents(docs), "doc_id")
-    typed = documents.read_json_documents(docs).drop("campos_extra")
+    judged = documents.judge_documents(docs)
+
+    def sibling(path: str, name: str) -> str:
+        return f"{path.rsplit('/', 1)[0]}/{name}"
+
+    def write_valid(path: str) -> None:
+        stored = spark.read.parquet(sibling(path, "veredictos"))
+        stored.where("valido").select("doc_id", *VALID_FIELDS).write.mode("errorifexists").parquet(path)
+
+    def write_rejected(path: str) -> None:
+        stored = spark.read.parquet(sibling(path, "veredictos"))
+        stored.where(~F.col("valido")).select("doc_id", "archivo", "recibido", "documento", "reglas").write.mode(
+            "errorifexists"
+        ).parquet(path)
+
     store = _store(spark, "validate_reading_documents", tables_dir)
-    version = store.commit(
+    version = store.commit_with(
         {
-            "mediciones": judged.where("valido").select("doc_id").join(typed, "doc_id"),
-            "cuarentena": judged.where(~F.col("valido")).select("doc_id", "archivo", "recibido", "documento", "reglas"),
-            "veredictos": judged.select("doc_id", "valido", "reglas"),
+            "veredictos": lambda path: judged.write.mode("errorifexists").parquet(path),
+            "mediciones": write_valid,
+            "cuarentena": write_rejected,
         }
     )
-    return store.read("veredictos", version=version)
+    return store.read("veredictos", version=version).select("doc_id", "valido", "reglas")
 
 
 def assign_document_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
