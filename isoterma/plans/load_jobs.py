@@ -185,19 +185,36 @@ def normalize_tables(raw: DataFrame, rules=DEFAULT_STATION_REPAIRS) -> dict[str,
 def normalize_feed(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Whole load of the raw feed into the six-table model, with row counts.
 
-    Keys of all six tables are checked before anything is written; with
-    ``strict`` a violation stops the load, otherwise the violations are
-    written beside the tables.  The tables, the quarantine, the remaining
-    station spelling conflicts and the violations are committed together,
-    replacing the previous load as one unit.
+    The tables, the quarantine and the remaining station spelling conflicts
+    are written into a new, uncommitted version of the store.  The keys of
+    all six tables are then checked on the written files, which is cheap,
+    and the violations written beside them.  With ``strict`` any violation
+    stops the load before the commit, so readers keep the previous load;
+    otherwise the version is committed, replacing the previous load as one
+    unit.
     """
     ensure_checkpoint_dir(spark)
     raw = _feed(spark, tables_dir)
     tables = normalize_tables(raw)
-    model = ModelTables(**{name: tables[name] for name in MODEL_COUNT_ORDER[:6]})
-    violations = validate_relational_model(model, strict=strict, rules=("primary_key", "unique", "foreign_key"))
     store = _store(spark, "normalize_feed", tables_dir)
-    version = store.commit({**tables, "violaciones": violations})
+
+    def written(version: str) -> ModelTables:
+        return ModelTables(
+            **{name: spark.read.parquet(store.path(name, version)) for name in MODEL_COUNT_ORDER[:6]}
+        )
+
+    def write_violations(path: str) -> None:
+        version = path.rsplit("/", 2)[-2].split("=", 1)[1]
+        report = validate_relational_model(written(version), rules=("primary_key", "unique", "foreign_key"))
+        report.write.mode("errorifexists").parquet(path)
+
+    def check(version: str) -> None:
+        if strict:
+            validate_relational_model(written(version), strict=True, rules=("primary_key", "unique", "foreign_key"))
+
+    writers = {name: (lambda path, df=df: df.write.mode("errorifexists").parquet(path)) for name, df in tables.items()}
+    writers["violaciones"] = write_violations
+    version = store.commit_with(writers, check=check)
     counts = [
         store.read(name, version=version).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas")
         for name in MODEL_COUNT_ORDER
