@@ -8,11 +8,15 @@ from pyspark.sql.types import StructType
 from isoterma import schemas
 
 
-def read_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",") -> DataFrame:
+def read_raw_feed(
+    spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",", null_value: str = ""
+) -> DataFrame:
     """Load the raw feed with its all-text schema for codes and times.
 
     ``fmt`` is ``parquet`` (the published table, with ``fechacargue``) or
-    ``csv`` (a download with a header line and no publication time).
+    ``csv`` (a download with a header line and no publication time).  In
+    CSV, ``null_value`` is the text standing for NULL; with the default
+    empty marker an empty text also reads as NULL.
     """
     if fmt == "parquet":
         return spark.read.schema(schemas.RAW_FEED).parquet(path)
@@ -22,13 +26,16 @@ def read_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet", sep: str
             .option("header", True)
             .option("sep", sep)
             .option("encoding", "UTF-8")
+            .option("nullValue", null_value)
             .option("mode", "PERMISSIVE")
             .csv(path)
         )
     raise ValueError(f"unknown feed format: {fmt}")
 
 
-def read_dimension_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
+def read_dimension_csv(
+    spark: SparkSession, path: str, schema: StructType, sep: str = ";", null_value: str = ""
+) -> DataFrame:
     """Read a ``sep``-separated UTF-8 dimension file with a header, never inferring types."""
     return (
         spark.read.schema(schema)
@@ -37,16 +44,19 @@ def read_dimension_csv(spark: SparkSession, path: str, schema: StructType, sep:
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", null_value)
         .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
-def export_csv(df: DataFrame, path: str, sep: str = ";") -> None:
+def export_csv(df: DataFrame, path: str, sep: str = ";", null_value: str = "") -> None:
     """Write ``sep``-separated UTF-8 text files with a header line.
 
     Blanks around values are kept and doubles are written in full, so a read
-    with the same schema returns the same rows.
+    with the same schema and ``null_value`` returns the same rows.  Give a
+    ``null_value`` other than the empty text when the data holds both NULL
+    and empty text: CSV has no other way to tell them apart.
     """
     (
         df.write.mode("errorifexists")
@@ -55,6 +65,7 @@ def export_csv(df: DataFrame, path: str, sep: str = ";") -> None:
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", null_value)
         .csv(path)
     )
 
