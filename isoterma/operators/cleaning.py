@@ -63,7 +63,8 @@ PARSED_COLUMNS = [
 REJECT_REASONS = ("estacion_nula", "sensor_nulo", "valor_nulo", "unidad_nula", "fecha_nula", "fecha_invalida")
 
 
-def _required_present() -> Column:
+def required_fields_present() -> Column:
+    """Station, sensor, value and unit are all present."""
     return (
         F.col("codigoestacion").isNotNull()
         & F.col("codigosensor").isNotNull()
@@ -79,7 +80,7 @@ def parse_raw_feed(raw: DataFrame) -> DataFrame:
     ``TIMESTAMP_NTZ``; other columns are copied unchanged.  Repeats are kept.
     """
     typed = raw.withColumn("fecha", parse_feed_time(F.col("fechaobservacion")))
-    return typed.where(_required_present() & F.col("fecha").isNotNull()).select(*PARSED_COLUMNS)
+    return typed.where(required_fields_present() & F.col("fecha").isNotNull()).select(*PARSED_COLUMNS)
 
 
 def reject_reasons(raw: DataFrame) -> Column:
