@@ -56,19 +56,14 @@ def ingest(log: FactLog, batch: DataFrame, batch_id: int) -> list:
     after the largest stored id.
     """
     ensure_checkpoint_dir(batch.sparkSession)
-    batch = batch.persist()
-    try:
-        flagged = batch.withColumn("motivos", cleaning.reject_reasons(batch))
-        log.rejects.append(batch_id, flagged.where(F.size("motivos") > 0))
-        readings = cleaning.distinct_readings(cleaning.parse_raw_feed(batch)).withColumn("dia", F.to_date("fecha"))
-        days = [r["dia"] for r in readings.select("dia").distinct().collect()]
-        if not log.facts.committed(batch_id):
-            known = log.stored(days).select(*cleaning.FACT_KEY, "dia")
-            fresh = readings.join(known, [*cleaning.FACT_KEY, "dia"], "left_anti")
-            numbered = assign_dense_ids(fresh, cleaning.FACT_ORDER, first_id=log.facts.max_id() + 1)
-            log.facts.append(
-                batch_id, numbered.select(*FACTS_BY_DAY.fieldNames()), id_column="id", partition_by=["dia"]
-            )
-        return days
-    finally:
-        batch.unpersist()
+    flagged = batch.withColumn("motivos", cleaning.reject_reasons(batch))
+    log.rejects.append(batch_id, flagged.where(F.size("motivos") > 0))
+    parsed = cleaning.parse_raw_feed(batch)
+    days = [r["dia"] for r in parsed.select(F.to_date("fecha").alias("dia")).distinct().collect()]
+    if not log.facts.committed(batch_id):
+        readings = cleaning.distinct_readings(parsed).withColumn("dia", F.to_date("fecha"))
+        known = log.stored(days).select(*cleaning.FACT_KEY, "dia")
+        fresh = readings.join(known, [*cleaning.FACT_KEY, "dia"], "left_anti")
+        numbered = assign_dense_ids(fresh, cleaning.FACT_ORDER, first_id=log.facts.max_id() + 1)
+        log.facts.append(batch_id, numbered.select(*FACTS_BY_DAY.fieldNames()), id_column="id", partition_by=["dia"])
+    return days
