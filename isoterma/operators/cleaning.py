@@ -148,7 +148,7 @@ def apply_station_repairs(raw: DataFrame, rules=DEFAULT_STATION_REPAIRS) -> Data
 
 
 def repair_station_names(raw: DataFrame, rules=DEFAULT_STATION_REPAIRS) -> DataFrame:
-    """Feed rows after the repair rules, with the columns a reviewer needs."""
+    """Feed rows after the repair rules, with the columns needed to check each repair."""
     return apply_station_repairs(raw, rules).select(
         "codigoestacion",
         "nombreestacion",
