@@ -92,9 +92,10 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 def _shares(likelihood: np.ndarray, first: np.ndarray, counts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Language shares of each text and its log-likelihood, where only ``allowed`` languages occur."""
     shares = (allowed / allowed.sum(axis=1, keepdims=True)).astype(np.float32)
+    ones = np.ones((likelihood.shape[1], 1), np.float32)
     for _ in range(STEPS):
         weighted = likelihood * np.repeat(shares, counts, axis=0)
-        total = weighted.sum(axis=1, keepdims=True) + np.float32(1e-30)
+        total = weighted @ ones + np.float32(1e-30)
         weighted /= total
         shares = np.add.reduceat(weighted, first, axis=0) / counts[:, None].astype(np.float32)
     return shares, np.add.reduceat(np.log(total[:, 0]), first, dtype=np.float64)
