@@ -126,6 +126,20 @@ def language_shares(texts: list[bytes], model: LanguageModel) -> np.ndarray:
     return result
 
 
+def _predict(column: pa.Array, model: LanguageModel) -> tuple[list[str], list[float]]:
+    """Main language of each text and its share."""
+    names, scores = [], []
+    texts = _lowered(column)
+    for lo, hi in row_groups(texts):
+        shares = language_shares(texts[lo:hi], model)
+        for text, share in zip(texts[lo:hi], shares, strict=True):
+            top = int(share.argmax()) if len(share) else 0
+            found = len(share) and share[top] > 0 and any(c.isalpha() for c in text.decode())
+            names.append(model.languages[top] if found else UNKNOWN)
+            scores.append(min(1.0, float(share[top])) if found else 0.0)
+    return names, scores
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, from ``text`` alone.
 
@@ -137,23 +151,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     kept = docs.drop("lang_pred", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
-            names, scores = [], []
-            texts = _lowered(batch["text"])
-            for lo, hi in row_groups(texts):
-                shares = language_shares(texts[lo:hi], known)
-                for text, share in zip(texts[lo:hi], shares, strict=True):
-                    top = int(share.argmax()) if len(share) else 0
-                    found = len(share) and share[top] > 0 and any(c.isalpha() for c in text.decode())
-                    names.append(known.languages[top] if found else UNKNOWN)
-                    scores.append(min(1.0, float(share[top])) if found else 0.0)
+            names, scores = _predict(batch["text"], shared.value)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=[*batch.schema.names, "lang_pred", "score"])
 
     schema = StructType([*kept.schema.fields]).add("lang_pred", StringType()).add("score", DoubleType())
     return kept.mapInArrow(run, schema)
 
 
+def drop_unidentified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
+    """``docs`` whose main language has at least ``least_share`` of the words; all columns stay.
+
+    Documents without letters go as well.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, scores = _predict(batch["text"], shared.value)
+            yield batch.filter(pa.array([n != UNKNOWN and s >= least_share for n, s in zip(names, scores, strict=True)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every document, learned from four fifths of them.
 
