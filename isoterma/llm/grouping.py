@@ -13,6 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Keys of 8 bytes that may be sent to every task.
+SENT_KEYS = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which all its machines share.
@@ -31,6 +34,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among the distinct ``keys``.
+
+    The keys go to every task if they are counted to be at most ``SENT_KEYS``, which spares
+    moving ``df``; else both sides are shuffled.
+    """
+    few = keys.limit(SENT_KEYS + 1).count() <= SENT_KEYS
+    return df.join(F.broadcast(keys) if few else keys, key, "left_semi")
+
+
 def bucket_links(members: DataFrame, bucket: str, node: str) -> DataFrame:
     """Links ``(a, b)`` from the smallest node of each bucket to the bucket's others.
 

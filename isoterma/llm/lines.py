@@ -9,30 +9,35 @@ keeps the band of the alignment in the bits of one number for each count of edit
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isoterma.llm.grouping import saved, with_keys
+
 #: Edits (a character inserted, deleted or replaced) between lines that count as the same.
 EDITS = 2
 #: Shorter lines recur by chance and are left alone.
 LEAST_CHARS = 30
 #: Letters that are counted to rule out pairs early.
-LETTERS = "enatirho"
+LETTERS = "enati"
+#: Characters after the first difference that rule out most pairs.
+FIRST_CHARS = 16
 
 _BAND = (1 << (2 * EDITS + 1)) - 1
 _LAST = (1 << 63) - 1
 
 
-def within_edits(left: Column, right: Column) -> Column:
-    """Whether two strings are at most ``EDITS`` edits apart.
+def _states(left: Column, right: Column) -> Column:
+    """State of the automaton for ``EDITS`` edits after all characters of ``right``.
 
-    Bit ``b`` of a state says that the first ``i`` characters of ``right`` match the first
-    ``i + b - EDITS`` of ``left`` with so many edits. A step takes one character of ``right``.
+    Bit ``b`` says that the first ``i`` characters of ``right`` match the first
+    ``i + b - EDITS`` of ``left`` with at most so many edits. Both are arrays of characters.
     """
-    a, b = F.split(left, ""), F.split(right, "")
 
     def matches(i: Column) -> Column:
-        bits = [F.when(F.get(a, i + (k - EDITS)) == F.get(b, i), F.lit(1 << k)).otherwise(0) for k in range(2 * EDITS + 1)]
+        bits = [F.when(F.get(left, i + (k - EDITS)) == F.get(right, i), F.lit(1 << k)).otherwise(0) for k in range(2 * EDITS + 1)]
         return sum(bits[1:], bits[0])
 
     def step(state: Column, match: Column) -> Column:
@@ -45,11 +50,38 @@ def within_edits(left: Column, right: Column) -> Column:
         return F.struct(*(r.alias(f"e{d}") for d, r in enumerate(rows)))
 
     start = F.struct(*(F.lit(sum(1 << (EDITS + j) for j in range(d + 1))).alias(f"e{d}") for d in range(EDITS + 1)))
-    places = F.when(F.length(right) > 0, F.sequence(F.lit(0), F.length(right) - 1)).otherwise(F.array().cast("array<int>"))
-    final = F.aggregate(F.transform(places, matches), start, step, lambda s: s[f"e{EDITS}"])
-    apart = F.length(left) - F.length(right)
-    end = F.call_function("shiftright", final, apart + EDITS).bitwiseAND(F.lit(1))
-    return F.when(F.abs(apart) <= EDITS, end == 1).otherwise(F.lit(False))
+    places = F.when(F.size(right) > 0, F.sequence(F.lit(0), F.size(right) - 1)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(F.transform(places, matches), start, step, lambda s: s[f"e{EDITS}"])
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once, not at each place that names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def within_edits(left: Column, right: Column) -> Column:
+    """Whether two strings are at most ``EDITS`` edits apart.
+
+    The automaton starts where the strings begin to differ. It first runs over a few
+    characters, where most pairs that are further apart end already.
+    """
+
+    def end(s: Column) -> Column:
+        apart = F.size(s["a"]) - F.size(s["b"])
+        near = _once(F.struct(F.slice(s["a"], 1, FIRST_CHARS + EDITS).alias("a"), F.slice(s["b"], 1, FIRST_CHARS).alias("b")), lambda t: _states(t["a"], t["b"]))
+        bit = F.call_function("shiftright", _states(s["a"], s["b"]), apart + EDITS).bitwiseAND(F.lit(1))
+        return F.when(near == 0, F.lit(False)).otherwise(bit == 1)
+
+    def differing(s: Column) -> Column:
+        first = F.array_position(F.zip_with(s["a"], s["b"], lambda x, y: x.eqNullSafe(y)), F.lit(False)).cast("int")
+
+        def rest(name: str, n: Column) -> Column:
+            return F.slice(s[name], n, F.size(s[name])).alias(name)
+
+        return _once(first, lambda n: F.when(n == 0, F.lit(True)).otherwise(_once(F.struct(rest("a", n), rest("b", n)), end)))
+
+    characters = F.struct(F.split(left, "").alias("a"), F.split(right, "").alias("b"))
+    return F.when(F.abs(F.length(left) - F.length(right)) <= EDITS, _once(characters, differing)).otherwise(F.lit(False))
 
 
 def _letter_counts(line: Column) -> Column:
@@ -80,26 +112,31 @@ def _segments(size: Column, number: int) -> tuple[Column, Column]:
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of keys of ``lines(key, line)`` whose different lines are within ``EDITS`` edits."""
-    sized = lines.select("key", "line", F.length("line").alias("size"), _letter_counts(F.col("line")).alias("counts"))
+    """Pairs ``(a, b)`` of keys of ``lines(key, line)`` whose different lines are within ``EDITS`` edits.
+
+    A key stands for one line and may occur in many rows.
+    """
+    size = F.length("line")
 
     def entry(size: Column, number: int, start: Column) -> Column:
         _, length = _segments(size, number)
         return F.xxhash64(size, F.lit(number), F.substring(F.col("line"), start + 1, length))
 
-    size = F.col("size")
-    indexed = [entry(size, i, _segments(size, i)[0]) for i in range(EDITS + 1)]
-    probes = []
+    entries = [entry(size, i, _segments(size, i)[0]) for i in range(EDITS + 1)]
     for shorter in range(EDITS + 1):
         for i in range(EDITS + 1):
             start, _ = _segments(size - shorter, i)
             for shift in range(max(-i, shorter - (EDITS - i)), min(i, shorter + (EDITS - i)) + 1):
-                probes.append(F.when((start + shift >= 0) & (size - shorter >= LEAST_CHARS), entry(size - shorter, i, start + shift)))
-    index = sized.select(F.explode(F.array(*indexed)).alias("segment"), F.col("key").alias("a"), F.col("counts").alias("counts_a"))
-    probe = sized.select(F.explode(F.array_distinct(F.array_compact(F.array(*probes)))).alias("segment"), F.col("key").alias("b"), F.col("counts").alias("counts_b"))
+                entries.append(F.when((start + shift >= 0) & (size - shorter >= LEAST_CHARS), entry(size - shorter, i, start + shift)))
+    names = [f"entry_{i}" for i in range(len(entries))]
+    # Only hashes are moved, and each distinct line once per task.
+    hashed = lines.select("key", _letter_counts(F.col("line")).alias("counts"), *(e.alias(n) for e, n in zip(entries, names, strict=True))).distinct()
+    index = hashed.select(F.explode(F.array(*names[: EDITS + 1])).alias("segment"), F.col("key").alias("a"), F.col("counts").alias("counts_a"))
+    probe = hashed.select(F.explode(F.array(*names[EDITS + 1 :])).alias("segment"), F.col("key").alias("b"), F.col("counts").alias("counts_b"))
     met = index.join(probe, (index["segment"] == probe["segment"]) & (F.col("a") != F.col("b")) & (_counts_apart(F.col("counts_a"), F.col("counts_b")) <= 2 * EDITS))
-    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    texts = lines.select("key", "line")
+    pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    needed = saved(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    texts = with_keys(lines.select("key", "line"), needed, "key").distinct()
     pairs = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
     pairs = pairs.join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
     return pairs.where(within_edits(F.col("line_a"), F.col("line_b"))).select("a", "b")
@@ -119,9 +156,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
     rows = docs.select(order.alias("id"), F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
     placed = rows.select("id", "text_hash", F.posexplode("lines").alias("place", "line")).where(F.length("line") >= LEAST_CHARS)
-    distinct = placed.groupBy("line").agg(F.min("id").alias("first"), F.count("*").alias("n")).withColumn("key", F.xxhash64("line"))
+    placed = placed.withColumn("key", F.xxhash64("line"))
+    distinct = saved(placed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")))
     firsts = distinct.select("key", "first")
-    pairs = similar_lines(distinct.select("key", "line"))
+    pairs = saved(similar_lines(placed.select("key", "line")))
     pairs = pairs.join(firsts.select(F.col("key").alias("a"), F.col("first").alias("first_a")), "a")
     pairs = pairs.join(firsts.select(F.col("key").alias("b"), F.col("first").alias("first_b")), "b")
     later = F.when(F.struct("first_a", "a") > F.struct("first_b", "b"), F.col("a")).otherwise(F.col("b"))
@@ -129,7 +167,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     several = distinct.where("n > 1").select("key", F.col("first").alias("stays_in"))
     known = several.unionByName(gone).groupBy("key").agg(F.min("stays_in").alias("stays_in"), F.count("stays_in").alias("x"), F.count("*").alias("y"))
     known = known.select("key", F.when(F.col("x") == F.col("y"), F.col("stays_in")).alias("stays_in"))
-    found = placed.select("id", "text_hash", "place", F.xxhash64("line").alias("key")).join(known, "key")
+    found = placed.select("id", "text_hash", "place", "key").join(known, "key")
     by_line = found.groupBy("id", "text_hash", "key").agg(F.array_sort(F.collect_set("place")).alias("places"), F.min("stays_in").alias("stays_in"))
     leaving = F.when(F.col("stays_in") == F.col("id"), F.slice("places", F.lit(2), F.greatest(F.size("places"), F.lit(1)))).otherwise(F.col("places"))
     by_text = by_line.groupBy("id", "text_hash").agg(F.array_sort(F.flatten(F.collect_list(leaving))).alias("repeated"))

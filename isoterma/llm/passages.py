@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoterma.llm.decontamination import align
-from isoterma.llm.grouping import saved
+from isoterma.llm.grouping import saved, with_keys
 from isoterma.llm.words import NON_WORD, sequences, text_bytes, words_by_row
 
 SEED_WORDS, WINDOW = 6, 12
@@ -27,6 +27,8 @@ SEED_WORDS, WINDOW = 6, 12
 GAP_COST = 0.1
 #: Gaps between seeds longer than this end an alignment.
 LONGEST_GAP = 100
+#: Words around a chain that its passage can grow into. Equal words beyond have seeds of their own.
+MARGIN = 50
 #: Words of a repeated passage, at least.
 LEAST_WORDS = 50
 #: Share of a passage's words that its source must have in the same order.
@@ -147,9 +149,10 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, batch.num_rows, 64):
             for row in batch.slice(start, 64).to_pylist():
                 text, source = (np.frombuffer(row[k], np.uint32) for k in ("words", "source_words"))
-                for first, last, _, _, equal in aligned_passages(text, source, np.array(row["places"]), np.array(row["source_places"])):
+                places, source_places = np.array(row["places"]) - row["start"], np.array(row["source_places"]) - row["source_start"]
+                for first, last, _, _, equal in aligned_passages(text, source, places, source_places):
                     if equal >= LEAST_IDENTITY * (last - first):
-                        rows.append((row["key"], row["doc_id"], row["source_id"], first, last, equal))
+                        rows.append((row["key"], row["doc_id"], row["source_id"], row["start"] + first, row["start"] + last, equal))
         names = ["key", "doc_id", "source_id", "first_word", "last_word", "equal"]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(len(names))], names=names)
 
@@ -181,6 +184,13 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=names)
 
 
+def _around_chain(rows: DataFrame, words: str, places: str, start: str) -> DataFrame:
+    """Keep the words around a chain only, and tell in ``start`` how many went before them."""
+    first = F.greatest(F.lit(0), F.element_at(places, 1) - MARGIN)
+    size = F.element_at(places, -1) + SEED_WORDS + MARGIN - F.col(start)
+    return rows.withColumn(start, first).withColumn(words, F.substring(F.col(words), 4 * F.col(start) + 1, 4 * size))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``LEAST_WORDS`` words or more that another document has too.
 
@@ -198,10 +208,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     matches = shared.where("key <> source").join(first, "seed")
     by_pair = matches.groupBy("key", "source").agg(F.collect_list(F.struct("place", "source_place")).alias("matches"))
     chained = saved(by_pair.mapInArrow(_chained, "key long, source long, places array<int>, source_places array<int>"))
-    needed = chained.select(F.explode(F.array("key", "source")).alias("key")).distinct()
-    words = saved(keyed.join(needed, "key").dropDuplicates(["key"]).mapInArrow(_word_codes, "key long, doc_id long, words binary"))
+    needed = saved(chained.select(F.explode(F.array("key", "source")).alias("key")).distinct())
+    coded = with_keys(keyed, needed, "key").mapInArrow(_word_codes, "key long, doc_id long, words binary")
+    words = saved(coded.dropDuplicates(["key"]))
     sources = words.select(F.col("key").alias("source"), F.col("doc_id").alias("source_id"), F.col("words").alias("source_words"))
-    aligned = chained.join(words, "key").join(sources, "source").mapInArrow(
+    cut = _around_chain(chained.join(words, "key"), "words", "places", "start")
+    cut = _around_chain(cut.join(sources, "source"), "source_words", "source_places", "source_start")
+    aligned = cut.mapInArrow(
         _aligned, "key long, doc_id long, source_id long, first_word long, last_word long, equal long"
     )
     by_document = aligned.groupBy("key", "doc_id").agg(F.collect_list(F.struct("source_id", "first_word", "last_word", "equal")).alias("found"))
