@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from isoterma.llm.words import NON_WORD, sequences, text_bytes, words_by_row
 
 SEED_WORDS = 3
-#: A seed is rare if chance makes it at fewer than this share of word positions.
+#: A seed is rare if chance makes it at fewer than this share of word positions, or hardly once in a small corpus.
 RARE = 1e-8
 #: Each item keeps so many of its rarest seeds in any case.
 LEAST_SEEDS = 8
@@ -60,8 +60,8 @@ def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     return words_by_row(text_bytes(pc.utf8_lower(column)), NON_WORD)
 
 
-def _word_shares(texts: DataFrame, words: np.ndarray) -> np.ndarray:
-    """Share of each of some words among all words of ``texts(text)``."""
+def _word_shares(texts: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
+    """Share of each of some words among all words of ``texts(text)``, and how many these are."""
     shared = texts.sparkSession.sparkContext.broadcast(np.append(words, np.uint64(2**64 - 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def _word_shares(texts: DataFrame, words: np.ndarray) -> np.ndarray:
             total = max(1, n)
         else:
             result[word] = n
-    return result[:-1] / total
+    return result[:-1] / total, total
 
 
 def _load(items: DataFrame, texts: DataFrame) -> Benchmark:
@@ -92,7 +92,8 @@ def _load(items: DataFrame, texts: DataFrame) -> Benchmark:
             words += [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     known = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
     # A word that only the benchmark has counts as rare, not as impossible.
-    shares = np.log(np.maximum(_word_shares(texts, known), 1e-9)) if len(known) else np.zeros(0)
+    found, total = _word_shares(texts, known) if len(known) else (np.zeros(0), 1)
+    shares, rare = np.log(np.maximum(found, 1e-9)), np.log(max(RARE, 0.01 / total))
     seeds, item_numbers, places = [], [], []
     for i, item in enumerate(words):
         size = min(SEED_WORDS, len(item))
@@ -101,7 +102,7 @@ def _load(items: DataFrame, texts: DataFrame) -> Benchmark:
             continue
         chance = np.convolve(shares[np.searchsorted(known, item)], np.ones(size), "valid")
         least = np.sort(chance)[min(LEAST_SEEDS, len(chance)) - 1]
-        at = np.flatnonzero(chance <= max(np.log(RARE), least))
+        at = np.flatnonzero(chance <= max(rare, least))
         seeds.append(grams[at])
         item_numbers.append(np.full(len(at), i))
         places.append(at)
