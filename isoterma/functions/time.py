@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month first, 12-hour clock, fixed width: ``03/11/2024 01:05:00 PM``.
-FEED_TIME_PATTERN = r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+FEED_TIME_PATTERN = r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 
 # The feed's wall clock is UTC-5.
 FEED_UTC_OFFSET_HOURS = -5
@@ -51,9 +51,10 @@ def parse_feed_time(text: Column | str) -> Column:
 def wall_clock_as_utc(ts: Column | str) -> Column:
     """Read a wall-clock ``TIMESTAMP_NTZ`` as if it were a UTC instant.
 
-    Whole seconds are kept; the station feeds carry no fractions.
+    Fractions of a second are kept.
     """
-    return F.timestamp_seconds(F.unix_timestamp(_col(ts)))
+    fraction = (F.date_part(F.lit("SECOND"), _col(ts)) * 1_000_000).cast("long") % 1_000_000
+    return F.timestamp_micros(F.unix_timestamp(_col(ts)) * 1_000_000 + fraction)
 
 
 def wall_clock_to_instant(ts: Column | str, utc_offset_hours: int = FEED_UTC_OFFSET_HOURS) -> Column:

@@ -243,26 +243,19 @@ def resolve_place_ids(
     """(municipio, departamento, zona) names with their three ids.
 
     The municipality matches by name ignoring case together with the
-    department and zone ids.
+    department and zone ids; of several matches the smallest id is taken.
     """
     places = place_keys(descriptors, departments, zones)
     folded = municipalities.groupBy(
         F.lower("nombre").alias("_folded"), F.col("departamento_id").alias("_d"), F.col("zona_id").alias("_z")
-    ).agg(F.min("id").alias("municipio_id"), F.count(F.lit(1)).alias("_matches"))
+    ).agg(F.min("id").alias("municipio_id"))
     cond = (
         (F.lower(F.col("municipio")) == F.col("_folded"))
         & (F.col("departamento_id") == F.col("_d"))
         & (F.col("zona_id") == F.col("_z"))
     )
     joined = places.join(folded, cond, "left")
-    checked = joined.withColumn(
-        "municipio_id",
-        F.when(
-            F.col("_matches") > 1,
-            F.raise_error(F.concat(F.lit("ambiguous municipio_id for name: "), F.col("municipio"))),
-        ).otherwise(F.col("municipio_id")),
-    )
-    return checked.select("municipio", "departamento", "zonahidrografica", "departamento_id", "zona_id", "municipio_id")
+    return joined.select("municipio", "departamento", "zonahidrografica", "departamento_id", "zona_id", "municipio_id")
 
 
 def resolve_feed_keys(raw: DataFrame, place_ids: DataFrame) -> DataFrame:

@@ -112,7 +112,8 @@ def to_export_shape(obs: DataFrame) -> DataFrame:
         F.col("sensor_id").alias("sensor_codigo"),
         "valor",
         "unidad_medida",
-        F.date_format("fecha", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("fecha"),
+        # The text of a wall-clock time does not pass through the session's time zone, where an hour may be missing.
+        F.concat(F.replace(F.substring(F.col("fecha").cast("string"), 1, 19), F.lit(" "), F.lit("T")), F.lit("Z")).alias("fecha"),
     )
 
 

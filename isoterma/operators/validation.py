@@ -244,7 +244,7 @@ def validate_relational_model(model: ModelTables, strict: bool = False, rules: t
         found = report.limit(20).collect()
         if found:
             listed = "; ".join(f"{r.tabla}.{r.columnas} {r.regla} {r.valor!r} x{r.filas}" for r in found)
-            raise ModelViolation(f"station model breaks its rules: {listed}")
+            raise ModelViolation(f"station model breaks its rules in {report.count()} ways, among them: {listed}")
     return report
 
 
@@ -294,7 +294,10 @@ def parsed_documents(docs: DataFrame) -> DataFrame:
     """Raw documents with their JSON parsed once into a ``VARIANT`` column ``_doc``.
 
     Text that is not JSON gives a NULL document, which then lacks every field.
+    Of a repeated key the last value counts; without the setting, such a
+    document would not parse.
     """
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return docs.withColumn("_doc", F.try_parse_json("documento"))
 
 

@@ -16,7 +16,6 @@ from isoterma.operators import cleaning, conflicts, quality
 from isoterma.operators.cleaning import DEFAULT_STATION_REPAIRS
 from isoterma.operators.keys import assign_dense_ids
 from isoterma.operators.outliers import (
-    DETECT_OUTLIERS_SQL,
     STATION_MONTH_STATS_SQL,
     STATS_COLUMNS,
     detect_outliers,
@@ -384,10 +383,6 @@ WHERE fs.id NOT IN (SELECT id FROM estaciones)
 
 EXPORT_DIMENSION_CSV_SQL = "SELECT id, nombre, municipio_id, latitud, longitud FROM estaciones"
 
-MATERIALIZE_OUTLIER_SNAPSHOT_SQL = f"""
-SELECT {", ".join(SNAPSHOT_COLUMNS)} FROM ({DETECT_OUTLIERS_SQL})
-"""
-
 INCREMENTAL_STATION_MONTH_STATS_SQL = f"""
 WITH observaciones AS ({MERGE_FEED_INTO_FACTS_SQL})
 {STATION_MONTH_STATS_SQL}
