@@ -20,8 +20,8 @@ from isoterma.llm.grouping import saved, with_keys
 EDITS = 2
 #: Shorter lines recur by chance and are left alone.
 LEAST_CHARS = 30
-#: Letters that are counted to rule out pairs early.
-LETTERS = "enatirho"
+#: Letters that are counted to rule out pairs early, and letters of which only odd or even is kept.
+LETTERS, RARE_LETTERS = "enatirho", "sdlucmfywgpbvkxqjz"
 #: Characters after the first difference that rule out most pairs.
 FIRST_CHARS = 16
 
@@ -85,21 +85,26 @@ def within_edits(left: Column, right: Column) -> Column:
 
 
 def _letter_counts(line: Column) -> Column:
-    """Counts of ``LETTERS``, modulo 256, in the bytes of one number."""
-    counts = [F.shiftleft((F.length(line) - F.length(F.replace(line, F.lit(c)))).cast("long").bitwiseAND(F.lit(255)), 8 * i) for i, c in enumerate(LETTERS)]
-    packed = counts[0]
-    for c in counts[1:]:
-        packed = packed.bitwiseOR(c)
+    """Counts of ``LETTERS``, modulo 32, and after them one bit for each of ``RARE_LETTERS``, in one number."""
+
+    def count(letter: str) -> Column:
+        return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))).cast("long")
+
+    packed = F.lit(0).cast("long")
+    for i, c in enumerate(LETTERS):
+        packed = packed.bitwiseOR(F.shiftleft(count(c).bitwiseAND(F.lit(31)), 5 * i))
+    for i, c in enumerate(RARE_LETTERS, 5 * len(LETTERS)):
+        packed = packed.bitwiseOR(F.shiftleft(count(c).bitwiseAND(F.lit(1)), i))
     return packed
 
 
 def _counts_apart(left: Column, right: Column) -> Column:
-    """Sum of the differences between packed letter counts; each edit changes it by 2 at most."""
-    total = F.lit(0)
+    """A lower bound on the differences between letter counts; each edit changes those by 2 at most."""
+    total = F.bit_count(F.shiftright(left.bitwiseXOR(right), 5 * len(LETTERS)))
     for i in range(len(LETTERS)):
-        difference = F.shiftright(left, 8 * i).bitwiseAND(F.lit(255)) - F.shiftright(right, 8 * i).bitwiseAND(F.lit(255))
+        difference = F.shiftright(left, 5 * i).bitwiseAND(F.lit(31)) - F.shiftright(right, 5 * i).bitwiseAND(F.lit(31))
         apart = F.abs(difference)
-        total = total + F.least(apart, 256 - apart)
+        total = total + F.least(apart, 32 - apart)
     return total
 
 
@@ -122,21 +127,32 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         _, length = _segments(size, number)
         return F.xxhash64(size, F.lit(number), F.substring(F.col("line"), start + 1, length))
 
+    # A line's own segments come first, then substrings that may be segments of other lines, as long or shorter.
     entries = [entry(size, i, _segments(size, i)[0]) for i in range(EDITS + 1)]
+    as_long = 0
     for shorter in range(EDITS + 1):
         for i in range(EDITS + 1):
             start, _ = _segments(size - shorter, i)
             for shift in range(max(-i, shorter - (EDITS - i)), min(i, shorter + (EDITS - i)) + 1):
-                entries.append(F.when((start + shift >= 0) & (size - shorter >= LEAST_CHARS), entry(size - shorter, i, start + shift)))
+                if shorter or shift:
+                    entries.append(F.when((start + shift >= 0) & (size - shorter >= LEAST_CHARS), entry(size - shorter, i, start + shift)))
+        as_long = as_long or len(entries)
     names = [f"entry_{i}" for i in range(len(entries))]
-    # Only hashes are moved, and each distinct line once per task.
-    hashed = lines.select("key", _letter_counts(F.col("line")).alias("counts"), *(e.alias(n) for e, n in zip(entries, names, strict=True))).distinct()
-    index = hashed.select(F.explode(F.array(*names[: EDITS + 1])).alias("segment"), F.col("key").alias("a"), F.col("counts").alias("counts_a"))
-    probe = hashed.select(F.explode(F.array(*names[EDITS + 1 :])).alias("segment"), F.col("key").alias("b"), F.col("counts").alias("counts_b"))
-    met = index.join(probe, (index["segment"] == probe["segment"]) & (F.col("a") != F.col("b")) & (_counts_apart(F.col("counts_a"), F.col("counts_b")) <= 2 * EDITS))
+    hashed = saved(lines.select("key", *(e.alias(n) for e, n in zip(entries, names, strict=True))).distinct())
+    entered = hashed.select("key", F.posexplode(F.array(*names)).alias("number", "segment")).where("segment is not null")
+    own = F.col("number") <= EDITS
+    # Most lines share no segment with another; only the others' texts are read again.
+    shared = entered.groupBy("segment").agg(F.min("key").alias("least"), F.max("key").alias("most"), F.max(own).alias("own"))
+    shared = saved(shared.where("own and least < most").select("segment"))
+    members = saved(with_keys(entered, shared, "segment"))
+    texts = saved(with_keys(lines.select("key", "line"), saved(members.select("key").distinct()), "key").distinct())
+    members = members.join(texts.select("key", _letter_counts(F.col("line")).alias("counts")), "key")
+    index = members.where(own).select("segment", F.col("key").alias("a"), F.col("counts").alias("counts_a"))
+    probe = members.select("segment", F.col("key").alias("b"), F.col("counts").alias("counts_b"), (F.col("number") >= as_long).alias("shorter"))
+    # Lines of one length would meet from both sides; one is enough.
+    once = (F.col("a") < F.col("b")) | (F.col("shorter") & (F.col("a") != F.col("b")))
+    met = index.join(probe, (index["segment"] == probe["segment"]) & once & (_counts_apart(F.col("counts_a"), F.col("counts_b")) <= 2 * EDITS))
     pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    needed = saved(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    texts = with_keys(lines.select("key", "line"), needed, "key").distinct()
     pairs = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
     pairs = pairs.join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
     return pairs.where(within_edits(F.col("line_a"), F.col("line_b"))).select("a", "b")
