@@ -24,7 +24,7 @@ from isoterma.operators.outliers import (
 from isoterma.operators.validation import ModelTables, validate_relational_model
 from isoterma.plans.tables import StationTables
 from isoterma.sources.files import export_csv, read_dimension_csv
-from isoterma.sources.store import VersionedStore, ensure_checkpoint_dir, shared_dir, source_key
+from isoterma.sources.store import BatchLog, VersionedStore, ensure_checkpoint_dir, shared_dir, source_key
 
 
 def _store(spark: SparkSession, job: str, tables_dir: str) -> VersionedStore:
@@ -224,63 +224,93 @@ def normalize_feed(spark: SparkSession, tables_dir: str, strict: bool = False) -
     return out
 
 
-def new_readings(facts: DataFrame, parsed_feed: DataFrame) -> DataFrame:
-    """Distinct feed readings that match no stored fact, numbered after the largest stored id.
+def new_readings(facts: DataFrame, parsed_feed: DataFrame, first_id: int) -> DataFrame:
+    """Distinct feed readings that match no stored fact, numbered from ``first_id``.
 
     The anti-join runs on the full five-column key, so it shuffles evenly
-    even when one station dominates.  The largest id is a one-row aggregate.
+    even when one station dominates.
     """
     readings = cleaning.distinct_readings(parsed_feed)
     fresh = readings.join(facts.select(*cleaning.FACT_KEY), cleaning.FACT_KEY, "left_anti")
-    top = facts.agg(F.max("id").alias("m")).first()["m"] or 0
-    return assign_dense_ids(fresh, cleaning.FACT_ORDER, first_id=int(top) + 1).select(*cleaning.FACT_COLUMNS)
+    return assign_dense_ids(fresh, cleaning.FACT_ORDER, first_id=first_id).select(*cleaning.FACT_COLUMNS)
 
 
-def merge_feed_into_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the feed's readings into the stored fact table.
+#: Year and month of a stored reading, as in 202403; the merged facts are partitioned by it.
+PERIOD = "periodo"
+
+
+def with_period(readings: DataFrame) -> DataFrame:
+    return readings.withColumn(PERIOD, (F.year("fecha") * 100 + F.month("fecha")).cast("int"))
+
 
-    The stored table starts as the folder's ``observaciones``; each run adds
-    only readings it lacks and commits the merged table as a new version, so
-    a rerun, or a restart after a stop, adds nothing twice.
+def in_periods_of(facts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Stored facts of the months that ``readings`` has; no other month's files are read."""
+    periods = [r[PERIOD] for r in with_period(readings).select(PERIOD).distinct().collect()]
+    return facts.where(F.col(PERIOD).isin(periods))
+
+
+def merged_facts(spark: SparkSession, tables_dir: str) -> BatchLog:
+    """The stored fact table, after adding the feed readings that it lacks.
+
+    Batch 0 is the folder's ``observaciones``; each merge that finds new
+    readings appends them as one more batch and rewrites nothing. The table
+    belongs to one state of ``observaciones``: when that changes, a new one
+    starts from it, so its new rows are kept and no id is given twice.
     """
     ensure_checkpoint_dir(spark)
     t = StationTables(spark, tables_dir)
-    store = _store(spark, "merge_feed_into_facts", tables_dir)
-    facts = store.read("observaciones", schemas.OBSERVACIONES) if store.has() else t.observaciones
-    added = new_readings(facts, cleaning.parse_raw_feed(t.datos_provisionales))
-    version = store.commit({"observaciones": facts.unionByName(added)})
-    return store.read("observaciones", schemas.OBSERVACIONES, version=version)
+    base = t.observaciones.select(*cleaning.FACT_COLUMNS)
+    state = base.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*base.columns)).alias("x")).first()
+    root = shared_dir(spark, "merged_facts", source_key(tables_dir), f"{state['n']}_{state['x'] or 0}")
+    table = BatchLog(spark, root, with_period(base).schema)
+    table.append(0, with_period(base), id_column="id", partition_by=[PERIOD])
+    feed = cleaning.parse_raw_feed(t.datos_provisionales)
+    added = new_readings(in_periods_of(table.read(), feed), feed, table.max_id() + 1)
+    if not added.isEmpty():
+        table.append(table.last_batch() + 1, with_period(added), id_column="id", partition_by=[PERIOD])
+    return table
+
+
+def merge_feed_into_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feed's readings into the stored fact table and return all of it.
+
+    A rerun, or a restart after a stop, adds nothing twice.
+    """
+    return merged_facts(spark, tables_dir).read().select(*cleaning.FACT_COLUMNS)
 
 
 def station_month_stats_update(stats: DataFrame, facts: DataFrame, added: DataFrame, year: int = 2024) -> DataFrame:
     """Statistics table with the station-months that ``added`` touches recomputed.
 
-    Exact quartiles cannot be merged from partial results, so each touched
-    station-month is recomputed from all its readings; untouched rows are
-    kept as they are.
+    ``facts`` has the added readings already. Exact quartiles cannot be merged
+    from partial results, so each touched station-month is recomputed from all
+    its readings; untouched rows are kept as they are.
     """
-    touched = station_month_stats(added, year).select("estacion_id", "mes").distinct()
-    merged = facts.select(*added.columns).unionByName(added)
-    keyed = merged.withColumn("_mes", F.month("fecha").cast("int"))
-    affected = keyed.join(touched.withColumnRenamed("mes", "_mes"), ["estacion_id", "_mes"], "left_semi").drop("_mes")
-    fresh = station_month_stats(affected, year)
-    kept = stats.join(touched, ["estacion_id", "mes"], "left_anti")
-    return kept.unionByName(fresh).select(*STATS_COLUMNS)
+    touched = added.select("estacion_id", PERIOD).distinct()
+    fresh = station_month_stats(in_periods_of(facts, added).join(touched, ["estacion_id", PERIOD], "left_semi"), year)
+    months = touched.where(F.floor(F.col(PERIOD) / 100) == year).select("estacion_id", (F.col(PERIOD) % 100).alias("mes"))
+    kept = stats.join(months, ["estacion_id", "mes"], "left_anti")
+    return kept.select(*STATS_COLUMNS).unionByName(fresh.select(*STATS_COLUMNS))
 
 
 def incremental_station_month_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the stored station-month statistics current with the feed's new readings."""
-    ensure_checkpoint_dir(spark)
-    t = StationTables(spark, tables_dir)
-    store = _store(spark, "incremental_station_month_stats", tables_dir)
+    """Keep the stored station-month statistics current with the merged fact table.
+
+    Each stored version names the last batch of facts that it covers, so only
+    later batches are looked at.
+    """
+    table = merged_facts(spark, tables_dir)
+    store = VersionedStore(spark, f"{table.root}/estadisticas")
+    last = table.last_batch()
     if not store.has():
-        store.commit({"estadisticas": station_month_stats(t.observaciones), "observaciones": t.observaciones})
+        base = StationTables(spark, tables_dir).observaciones
+        store.commit({"estadisticas": station_month_stats(base).withColumn("lote", F.lit(0).cast("long"))})
     stats = store.read("estadisticas")
-    facts = store.read("observaciones", schemas.OBSERVACIONES)
-    added = new_readings(facts, cleaning.parse_raw_feed(t.datos_provisionales))
-    updated = station_month_stats_update(stats, facts, added)
-    version = store.commit({"estadisticas": updated, "observaciones": facts.unionByName(added)})
-    return store.read("estadisticas", version=version)
+    covered = stats.agg(F.max("lote").alias("b")).first()["b"] or 0
+    if covered < last:
+        updated = station_month_stats_update(stats, table.read(), table.read(after=covered))
+        store.commit({"estadisticas": updated.withColumn("lote", F.lit(last).cast("long"))})
+    return store.read("estadisticas").select(*STATS_COLUMNS)
 
 
 def feed_station_places(descriptors: DataFrame, municipalities: DataFrame, departments: DataFrame, zones: DataFrame) -> DataFrame:

@@ -222,11 +222,17 @@ class BatchLog:
         stored = self.spark.read.schema(self._stored_schema()).option("basePath", self._data).parquet(self._data)
         return stored.where(F.col(BATCH_COLUMN).isin(lotes)).drop(BATCH_COLUMN)
 
-    def read(self) -> DataFrame:
-        """Rows of every committed batch (the first commit of a batch wins)."""
+    def last_batch(self) -> int | None:
+        """Number of the latest committed batch."""
+        log = self.commits()
+        return None if log is None else log.agg(F.max("batch_id").alias("b")).first()["b"]
+
+    def read(self, after: int = -1) -> DataFrame:
+        """Rows of every committed batch later than ``after`` (the first commit of a batch wins)."""
         log = self.commits()
         if log is None:
             return self.spark.createDataFrame([], self.schema)
+        log = log.where(F.col("batch_id") > after)
         first = log.groupBy("batch_id").agg(F.min_by(F.struct("path", "rows"), "committed_at").alias("b"))
         lotes = [r["path"] for r in first.select("b.path", "b.rows").where(F.col("rows") > 0).collect()]
         if not lotes:
