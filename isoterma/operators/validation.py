@@ -107,16 +107,16 @@ def feed_null_counts(raw: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(RAW_FEED_SOURCE_COLUMNS)}, {pairs}) AS (columna, nulos)")
 
 
+def _over_length(df: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """``(columna, valor, filas)`` for each distinct value longer than its column's limit, in one pass."""
+    too_long = [F.when(F.char_length(c) > n, F.struct(F.lit(c).alias("columna"), F.col(c).alias("valor"))) for c, n in limits.items()]
+    found = df.select(F.explode(F.array_compact(F.array(*too_long))).alias("v"))
+    return found.groupBy("v.columna", "v.valor").agg(F.count(F.lit(1)).alias("filas"))
+
+
 def feed_over_length(raw: DataFrame, limits: dict[str, int] = FEED_MAX_LENGTHS) -> DataFrame:
     """Distinct feed values longer than their column's limit, with length and row count."""
-    frames = [
-        raw.where(F.char_length(c) > n)
-        .groupBy(F.col(c).alias("valor"))
-        .agg(F.count(F.lit(1)).alias("filas"))
-        .select(F.lit(c).alias("columna"), "valor", F.char_length("valor").cast("int").alias("longitud"), "filas")
-        for c, n in limits.items()
-    ]
-    return _union(frames)
+    return _over_length(raw, limits).select("columna", "valor", F.char_length("valor").cast("int").alias("longitud"), "filas")
 
 
 def not_null_violations(table: str, df: DataFrame) -> DataFrame:
@@ -134,14 +134,9 @@ def not_null_violations(table: str, df: DataFrame) -> DataFrame:
 
 
 def max_length_violations(table: str, df: DataFrame, limits: dict[str, int]) -> DataFrame:
-    frames = [
-        df.where(F.char_length(c) > n)
-        .groupBy(F.col(c).alias("valor"))
-        .agg(F.count(F.lit(1)).alias("filas"))
-        .select(F.lit(table).alias("tabla"), F.lit("max_length").alias("regla"), F.lit(c).alias("columnas"), "valor", "filas")
-        for c, n in limits.items()
-    ]
-    return _union(frames)
+    """One row per distinct value of ``df`` longer than its column's limit."""
+    found = _over_length(df, limits)
+    return found.select(F.lit(table).alias("tabla"), F.lit("max_length").alias("regla"), F.col("columna").alias("columnas"), "valor", "filas")
 
 
 def primary_key_violations(table: str, df: DataFrame, key: str = "id") -> DataFrame:

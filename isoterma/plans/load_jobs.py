@@ -83,10 +83,18 @@ def _place_ids(descriptors: DataFrame) -> DataFrame:
 
 
 def extract_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station dimension of the repaired feed."""
-    d = _descriptors(spark, tables_dir)
+    """Station dimension of the repaired feed.
+
+    The codes that still have several spellings or positions after the repair
+    are stored beside it, as table ``conflictos_estacion``.
+    """
+    ensure_checkpoint_dir(spark)
+    d = _descriptors(spark, tables_dir).checkpoint()
     repaired = cleaning.apply_station_repairs(d, DEFAULT_STATION_REPAIRS)
-    return cleaning.extract_stations(repaired, _place_ids(d)).stations
+    found = cleaning.extract_stations(repaired, _place_ids(d))
+    store = _store(spark, "extract_stations", tables_dir)
+    version = store.commit({"estaciones": found.stations, "conflictos_estacion": found.conflicts})
+    return store.read("estaciones", version=version)
 
 
 def extract_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,8 +110,9 @@ def load_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_feed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows with department, zone and municipality ids."""
+    ensure_checkpoint_dir(spark)
     raw = _feed(spark, tables_dir)
-    keyed = cleaning.resolve_feed_keys(raw, _place_ids(cleaning.feed_descriptors(raw)))
+    keyed = cleaning.resolve_feed_keys(raw, _place_ids(cleaning.feed_descriptors(raw).checkpoint()))
     return keyed.select(
         "codigoestacion",
         "fechaobservacion",
@@ -350,7 +359,7 @@ def upsert_station_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed's stations into the folder's station catalogue and store the result."""
     ensure_checkpoint_dir(spark)
     t = StationTables(spark, tables_dir)
-    d = cleaning.feed_descriptors(t.datos_provisionales)
+    d = cleaning.feed_descriptors(t.datos_provisionales).checkpoint()
     repaired = cleaning.apply_station_repairs(d, DEFAULT_STATION_REPAIRS)
     feed_stations = cleaning.extract_stations(repaired, _place_ids(d)).stations
     places = feed_station_places(repaired, t.municipios, t.departamentos, t.zonas)

@@ -79,3 +79,9 @@ def test_document_rules(spark):
     assert rows(validation.check_required_fields(df)) == [(3, "estacion_codigo")]
     types = rows(validation.check_field_types(df))
     assert (3, "valor", "null") in types and (2, "estacion_codigo", "integer") in types and (4, "codigo", "decimal") in types
+
+
+def test_values_over_their_limit_are_counted_in_one_scan(spark):
+    df = spark.createDataFrame([("abcd", "x"), ("abcd", "xyz"), ("a", None)], "p string, q string")
+    found = validation.max_length_violations("t", df, {"p": 3, "q": 2})
+    assert {tuple(r) for r in found.collect()} == {("t", "max_length", "p", "abcd", 2), ("t", "max_length", "q", "xyz", 1)}
