@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isoterma.functions.ids import document_id
@@ -104,6 +104,44 @@ def migrate_readings(obs: DataFrame, stations: DataFrame, sensors: DataFrame) ->
     return r.select("_id", "valor", "unidad_medida", "fecha", "estacion_id", "sensor_id")
 
 
+# Newest readings that a station's document holds.
+NEWEST_READINGS = 5
+
+
+def station_documents(
+    stations: DataFrame, municipalities: DataFrame, zones: DataFrame, departments: DataFrame, sensors: DataFrame, obs: DataFrame
+) -> DataFrame:
+    """One document per station, with its place, its sensors and its newest readings nested inside."""
+
+    def named(df: DataFrame, key: str, name: str) -> DataFrame:
+        return F.broadcast(df.select(F.col("id").alias(key), F.col("nombre").alias(name)))
+
+    places = municipalities.join(named(zones, "zona_id", "zona"), "zona_id", "left")
+    places = places.join(named(departments, "departamento_id", "departamento"), "departamento_id", "left")
+    places = F.broadcast(places.select(F.col("id").alias("municipio_id"), F.col("nombre").alias("municipio"), "zona", "departamento"))
+
+    used = obs.where("sensor_id is not null").select("estacion_id", "sensor_id").distinct()
+    used = used.join(named(sensors, "sensor_id", "_sensor"), "sensor_id", "left").groupBy("estacion_id")
+    used = used.agg(F.array_sort(F.collect_list(F.struct(F.col("sensor_id").alias("codigo"), F.col("_sensor").alias("nombre")))).alias("sensores"))
+
+    newest = Window.partitionBy("estacion_id").orderBy(F.col("fecha").desc(), "id")
+    ranked = obs.withColumn("_place", F.row_number().over(newest)).where(F.col("_place") <= NEWEST_READINGS)
+    readings = F.array_sort(F.collect_list(F.struct("_place", "fecha", "valor", "unidad_medida")))
+    latest = ranked.groupBy("estacion_id").agg(readings.alias("_latest")).select(
+        "estacion_id", F.transform("_latest", lambda r: F.struct(r["fecha"].alias("fecha"), r["valor"].alias("valor"), r["unidad_medida"].alias("unidad_medida"))).alias("ultimas_lecturas")
+    )
+
+    s = stations.withColumnRenamed("id", "estacion_id").join(places, "municipio_id", "left")
+    s = s.join(used, "estacion_id", "left").join(latest, "estacion_id", "left")
+    return s.select(
+        F.col("estacion_id").alias("codigo"),
+        "nombre",
+        F.struct("municipio", "zona", "departamento", "latitud", "longitud").alias("ubicacion"),
+        F.coalesce("sensores", F.array().cast("array<struct<codigo:string,nombre:string>>")).alias("sensores"),
+        F.coalesce("ultimas_lecturas", F.array().cast("array<struct<fecha:timestamp_ntz,valor:double,unidad_medida:string>>")).alias("ultimas_lecturas"),
+    )
+
+
 def to_export_shape(obs: DataFrame) -> DataFrame:
     """Fact rows as import documents: ids renamed to codes, time as ``YYYY-MM-DDTHH:MM:SSZ``."""
     return obs.select(

@@ -7,13 +7,15 @@ previous one for every reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from isoterma import schemas
 from isoterma.operators import documents
-from isoterma.operators.validation import ModelTables
+from isoterma.operators.validation import ModelTables, ModelViolation
 from isoterma.plans.tables import StationTables
 from isoterma.sources.files import export_json_lines, read_json_lines
 from isoterma.sources.store import VersionedStore, shared_dir, source_key
@@ -100,53 +102,68 @@ def migrate_model(model: ModelTables) -> dict[str, DataFrame]:
     }
 
 
+# Shortest texts and inclusive bounds of the collections' fields.
+FIELD_MIN_LENGTHS = {"nombre": 3, "unidad_medida": 2}
+FIELD_RANGES = {"latitud": (-90.0, 90.0), "longitud": (-180.0, 180.0), "valor": (-50.0, 100.0)}
+
+
 def collection_violations(collections: dict[str, DataFrame]) -> DataFrame:
-    """Rule violations of the migrated collections, reported without dropping rows.
+    """Each document field that breaks a rule of its collection.
 
-    Names need three characters and units two; values, latitudes and
-    longitudes stay within their bounds; every reference is set.
+    Every field is required, a reference to a missing parent is null, names and
+    units have a least length, and numbers stay within their bounds.
     """
+
+    def broken(name: str) -> Column:
+        rule = F.when(F.col(name).isNull(), "requerido")
+        if name in FIELD_MIN_LENGTHS:
+            rule = rule.when(F.char_length(name) < FIELD_MIN_LENGTHS[name], "longitud")
+        if name in FIELD_RANGES:
+            rule = rule.when(~F.col(name).between(*FIELD_RANGES[name]), "rango")
+        return F.when(rule.isNotNull(), F.struct(F.lit(name).alias("campo"), rule.alias("regla")))
+
     frames = []
     for name, df in collections.items():
-        checks = []
-        if "nombre" in df.columns:
-            checks.append(("longitud:nombre", F.char_length("nombre") < 3))
-        if "unidad_medida" in df.columns:
-            checks.append(("longitud:unidad_medida", F.char_length("unidad_medida") < 2))
-        if "valor" in df.columns:
-            checks.append(("rango:valor", ~F.col("valor").between(-50.0, 100.0)))
-        if "latitud" in df.columns:
-            checks.append(("rango:latitud", ~F.col("latitud").between(-90.0, 90.0)))
-            checks.append(("rango:longitud", ~F.col("longitud").between(-180.0, 180.0)))
-        for ref in [c for c in df.columns if c.endswith("_id") and c != "_id"]:
-            checks.append((f"referencia:{ref}", F.col(ref).isNull()))
-        rules = F.array_compact(F.array(*[F.when(bad, F.lit(rule)) for rule, bad in checks]))
-        frames.append(
-            df.select(F.lit(name).alias("coleccion"), "_id", rules.alias("reglas")).where(F.size("reglas") > 0)
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        found = F.explode(F.array_compact(F.array(*[broken(c) for c in df.columns if c != "_id"])))
+        frames.append(df.select(F.lit(name).alias("coleccion"), "_id", found.alias("v")).select("coleccion", "_id", "v.campo", "v.regla"))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _model(spark: SparkSession, tables_dir: str) -> ModelTables:
+    t = StationTables(spark, tables_dir)
+    return ModelTables(t.departamentos, t.zonas, t.municipios, t.estaciones, t.sensores, t.observaciones)
+
+
+def validate_document_collections(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Every field of the migrated collections that breaks a rule; with ``strict``, any of them raises."""
+    found = collection_violations(migrate_model(_model(spark, tables_dir)))
+    if strict:
+        first = found.first()
+        if first is not None:
+            raise ModelViolation(f"{found.count()} document fields break a rule, among them {first.coleccion}.{first.campo} of {first._id}: {first.regla}")
+    return found
 
 
 def migrate_to_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole migration into six collections, the readings laid out by month.
 
-    Violations of the collections' rules are written beside them; every
+    Violations found in the written files are stored beside them; every
     collection is replaced together by one commit.
     """
-    t = StationTables(spark, tables_dir)
-    model = ModelTables(t.departamentos, t.zonas, t.municipios, t.estaciones, t.sensores, t.observaciones)
-    collections = migrate_model(model)
+    collections = migrate_model(_model(spark, tables_dir))
     readings = collections.pop("mediciones")
     writers = {
         name: (lambda path, df=df: df.write.mode("errorifexists").parquet(path)) for name, df in collections.items()
     }
     writers["mediciones"] = lambda path: write_timeseries_table(readings, path, time_col="fecha", key_col="estacion_id")
-    writers["violaciones"] = lambda path: collection_violations({**collections, "mediciones": readings}).write.mode(
-        "errorifexists"
-    ).parquet(path)
+
+    def write_violations(path: str) -> None:
+        folder = path.rsplit("/", 1)[0]
+        written = {name: spark.read.parquet(f"{folder}/{name}") for name in collections}
+        written["mediciones"] = spark.read.schema(MEDICIONES_LAID_OUT).parquet(f"{folder}/mediciones").drop("mes")
+        collection_violations(written).write.mode("errorifexists").parquet(path)
+
+    writers["violaciones"] = write_violations
     store = _store(spark, "migrate_to_documents", tables_dir)
     version = store.commit_with(writers)
     laid_out = spark.read.schema(MEDICIONES_LAID_OUT).parquet(store.path("mediciones", version))

@@ -140,6 +140,7 @@ STATION_CATALOGUE_ENTRY = _struct(
 TABLES = {
     "datos_provisionales": RAW_FEED,
     "observaciones": OBSERVACIONES,
+    "lecturas_paralelas": OBSERVACIONES,
     "estaciones": ESTACIONES,
     "municipios": MUNICIPIOS,
     "zonas": ZONAS,
