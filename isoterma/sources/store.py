@@ -227,12 +227,17 @@ class BatchLog:
         log = self.commits()
         return None if log is None else log.agg(F.max("batch_id").alias("b")).first()["b"]
 
-    def read(self, after: int = -1) -> DataFrame:
-        """Rows of every committed batch later than ``after`` (the first commit of a batch wins)."""
+    def read(self, after: int = -1, before: int | None = None) -> DataFrame:
+        """Rows of every committed batch later than ``after`` and, if given, earlier than ``before``.
+
+        The first commit of a batch wins.
+        """
         log = self.commits()
         if log is None:
             return self.spark.createDataFrame([], self.schema)
         log = log.where(F.col("batch_id") > after)
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
         first = log.groupBy("batch_id").agg(F.min_by(F.struct("path", "rows"), "committed_at").alias("b"))
         lotes = [r["path"] for r in first.select("b.path", "b.rows").where(F.col("rows") > 0).collect()]
         if not lotes:
