@@ -5,12 +5,14 @@ window, so that equal stretches of text give equal seeds. A seed's occurrences a
 the first document that has it, not with each other, which keeps their number in proportion
 to the text. The matches of two documents are chained: ordered in both texts, with a cost for
 gaps, the best predecessor found in a Fenwick tree. Chains are aligned word by word between
-and around their seeds, and passages of enough words are kept.
+and around their seeds and cut where the texts differ, and passages of enough words are kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -118,29 +120,69 @@ def _same(a: np.ndarray, b: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else size
 
 
-def aligned_passages(text: np.ndarray, source: np.ndarray, places: np.ndarray, source_places: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-    """Align a chain: ranges of words in both texts, and the number of equal words.
+class Part(NamedTuple):
+    """A stretch of text that its source has too: its range, its equal words, and those in the gap before it.
 
-    Between seeds, words are aligned; at both ends the passage grows as far as words are equal.
+    ``between`` is None where the gap is too long to be part of a passage.
     """
-    start, source_start = int(places[0]), int(source_places[0])
-    back = _same(text[:start][::-1], source[:source_start][::-1])
-    first, source_first, equal = start - back, source_start - back, back
-    end, source_end = start, source_start
-    for place, source_place in [*zip(places.tolist(), source_places.tolist(), strict=True), (None, None)]:
-        if place is None or max(place - end, source_place - source_end) > LONGEST_GAP:
-            more = _same(text[end:], source[source_end:])
-            yield first, end + more, source_first, source_end + more, equal + more
-            if place is None:
-                return
-            first, source_first, equal, end, source_end = place, source_place, 0, place, source_place
+
+    first: int
+    last: int
+    equal: int
+    between: int | None
+
+    def spare(self) -> float:
+        """Equal words beyond those that a passage of this length needs."""
+        return self.equal - LEAST_IDENTITY * (self.last - self.first)
+
+
+def _joined(parts: list[Part]) -> list[Part]:
+    """Join neighbours over the words between them, the shortest gaps first.
+
+    What is joined keeps ``LEAST_IDENTITY``. Parts that are long enough by themselves are
+    joined only if neither has to make up for the gap alone, as in a local alignment.
+    """
+    for limit in sorted({max(0, b.first - a.last) for a, b in pairwise(parts) if b.between is not None}):
+        held: list[Part] = []
+        for part in parts:
+            held.append(part)
+            while len(held) > 1 and held[-1].between is not None and held[-1].first - held[-2].last <= limit:
+                a, b = held[-2:]
+                both = Part(a.first, b.last, a.equal + b.between + b.equal, a.between)
+                short = min(a.last - a.first, b.last - b.first) < LEAST_WORDS
+                if both.spare() < (0 if short else max(a.spare(), b.spare())):
+                    break
+                held[-2:] = [both]
+        parts = held
+    return parts
+
+
+def aligned_passages(text: np.ndarray, source: np.ndarray, places: np.ndarray, source_places: np.ndarray) -> list[Part]:
+    """Align a chain, and cut it where the texts differ too much.
+
+    Around seeds, parts grow as far as words are equal; the words left between them are aligned.
+    """
+    parts: list[Part] = []
+    end = source_end = 0
+    for place, source_place in zip(places.tolist(), source_places.tolist(), strict=True):
         a, b = text[end:place], source[source_end:source_place]
-        if len(a) == len(b) and (a == b).all():
-            equal += len(a)
-        elif len(a) and len(b):
-            equal += align(a, b)[0]
-        equal += max(0, place + SEED_WORDS - max(end, place))
-        end, source_end = max(end, place + SEED_WORDS), max(source_end, source_place + SEED_WORDS)
+        after = _same(a, b) if parts else 0
+        a, b = a[after:], b[after:]
+        back = _same(a[::-1], b[::-1])
+        a, b = a[: len(a) - back], b[: len(b) - back]
+        first, last = max(end, place) - back, max(end, place + SEED_WORDS)
+        if parts:
+            parts[-1] = parts[-1]._replace(last=end + after, equal=parts[-1].equal + after)
+        if parts and not len(a) and not len(b):
+            parts[-1] = parts[-1]._replace(last=last, equal=parts[-1].equal + last - first)
+        else:
+            near = max(len(a), len(b)) <= LONGEST_GAP
+            between = (align(a, b)[0] if len(a) and len(b) else 0) if parts and near else None
+            parts.append(Part(first, last, last - first, between))
+        end, source_end = last, max(source_end, source_place + SEED_WORDS)
+    more = _same(text[end:], source[source_end:])
+    parts[-1] = parts[-1]._replace(last=end + more, equal=parts[-1].equal + more)
+    return _joined(parts)
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +192,8 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in batch.slice(start, 64).to_pylist():
                 text, source = (np.frombuffer(row[k], np.uint32) for k in ("words", "source_words"))
                 places, source_places = np.array(row["places"]) - row["start"], np.array(row["source_places"]) - row["source_start"]
-                for first, last, _, _, equal in aligned_passages(text, source, places, source_places):
-                    if equal >= LEAST_IDENTITY * (last - first):
-                        rows.append((row["key"], row["doc_id"], row["source_id"], row["start"] + first, row["start"] + last, equal))
+                for part in aligned_passages(text, source, places, source_places):
+                    rows.append((row["key"], row["doc_id"], row["source_id"], row["start"] + part.first, row["start"] + part.last, part.equal))
         names = ["key", "doc_id", "source_id", "first_word", "last_word", "equal"]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(len(names))], names=names)
 

@@ -87,6 +87,13 @@ def test_edited_passage_is_found(spark):
     assert found[0].last_word - found[0].first_word >= 75
 
 
+def test_passages_around_different_words_are_found(spark):
+    opening, closing = words(55, 20), words(55, 21)
+    docs = [(i, " ".join(opening + words(70, 30 + i) + closing)) for i in (1, 2)]
+    found = passages.repeated_passages(frame(spark, docs)).collect()
+    assert sorted((r.first_word, r.last_word, r.identity) for r in found) == [(0, 55, 1.0), (125, 180, 1.0)]
+
+
 def test_edited_benchmark_item_is_found(spark):
     item = words(40, 10)
     edited = [w if i % 9 else "changed" for i, w in enumerate(item)]
