@@ -68,7 +68,20 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def chains(places: np.ndarray, sources: np.ndarray) -> list[np.ndarray]:
-    """Chains of matches that ascend in both texts, as indexes into the matches; the best of each start."""
+    """Chains of matches that ascend in both texts, as indexes into the matches; each match is in one.
+
+    The best chain of each start is taken, and the matches left over are chained again.
+    """
+    found, left = [], np.arange(len(places))
+    while len(left):
+        best = [left[chain] for chain in _best_chains(places[left], sources[left])]
+        found += best
+        left = np.setdiff1d(left, np.concatenate(best), assume_unique=True)
+    return found
+
+
+def _best_chains(places: np.ndarray, sources: np.ndarray) -> list[np.ndarray]:
+    """The best chain of each start."""
     order = np.lexsort((-sources, places))
     ranks = np.unique(sources, return_inverse=True)[1] + 1
     size = int(ranks.max()) + 1

@@ -94,6 +94,13 @@ def test_passages_around_different_words_are_found(spark):
     assert sorted((r.first_word, r.last_word, r.identity) for r in found) == [(0, 55, 1.0), (125, 180, 1.0)]
 
 
+def test_moved_passages_are_found(spark):
+    a, b, c = words(150, 40), words(150, 41), words(150, 42)
+    docs = [(1, " ".join(a + b + c)), (2, " ".join(a + c + b))]
+    found = passages.repeated_passages(frame(spark, docs)).collect()
+    assert [(r.first_word, r.last_word) for r in found] == [(0, 450)]
+
+
 def test_edited_benchmark_item_is_found(spark):
     item = words(40, 10)
     edited = [w if i % 9 else "changed" for i, w in enumerate(item)]
