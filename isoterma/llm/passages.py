@@ -1,9 +1,9 @@
 """Passages that repeat across documents, exactly or with edits.
 
 Every document gives seeds: hashes of ``SEED_WORDS`` words in a row, the smallest of each
-window, so that equal stretches of text give equal seeds. A seed's occurrences are matched with
-the first document that has it, not with each other, which keeps their number in proportion
-to the text. The matches of two documents are chained: ordered in both texts, with a cost for
+window, so that equal stretches of text give equal seeds. All occurrences of a seed are matched
+with its first place in one document that has it, not with each other, which keeps their number
+in proportion to the text. The matches of two documents are chained: ordered in both texts, with a cost for
 gaps, the best predecessor found in a Fenwick tree. Chains are aligned word by word between
 and around their seeds and cut where the texts differ, and passages of enough words are kept.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from isoterma.llm.decontamination import align
 from isoterma.llm.grouping import saved, with_keys
-from isoterma.llm.words import NON_WORD, sequences, text_bytes, words_by_row
+from isoterma.llm.words import NON_WORD, mix, sequences, text_bytes, words_by_row
 
 SEED_WORDS, WINDOW = 6, 12
 #: Words between seeds cost this much each; a seed adds ``SEED_WORDS``.
@@ -44,15 +44,19 @@ def _words(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest word sequence of every window, with its place; of equal ones the first."""
+    """The smallest word sequence of every window, with its place.
+
+    Of equal ones within ``WINDOW`` words, as in runs of one word, the first is enough: passages grow around it.
+    """
     grams = sequences(words, SEED_WORDS)
     if not len(grams):
         return grams, np.zeros(0, np.int64)
     width = min(WINDOW, len(grams))
     windows = np.lib.stride_tricks.sliding_window_view(grams, width)
     places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    found, first = np.unique(grams[places], return_index=True)
-    return found, places[first]
+    found = grams[places]
+    _, first = np.unique(mix(found + (places // WINDOW).astype(np.uint64)), return_index=True)
+    return found[first], places[first]
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,6 +101,13 @@ def test_moved_passages_are_found(spark):
     assert [(r.first_word, r.last_word) for r in found] == [(0, 450)]
 
 
+def test_every_copy_of_a_passage_is_found(spark):
+    notice = words(60, 50)
+    docs = [(i, " ".join(w for k in range(3) for w in words(200, 70 + 3 * i + k) + notice)) for i in (1, 2)]
+    found = passages.repeated_passages(frame(spark, docs)).collect()
+    assert sorted((r.first_word, r.last_word) for r in found) == [(200, 260), (460, 520), (720, 780)]
+
+
 def test_edited_benchmark_item_is_found(spark):
     item = words(40, 10)
     edited = [w if i % 9 else "changed" for i, w in enumerate(item)]
