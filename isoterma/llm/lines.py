@@ -18,7 +18,7 @@ from isoterma.llm.grouping import saved, with_keys
 
 #: Edits (a character inserted, deleted or replaced) between lines that count as the same.
 EDITS = 2
-#: Shorter lines recur by chance and are left alone.
+#: Shorter lines can be a few edits apart by chance; of them only exact repeats count.
 LEAST_CHARS = 30
 #: Letters that are counted to rule out pairs early, and letters of which only odd or even is kept.
 LETTERS, RARE_LETTERS = "enatirho", "sdlucmfywgpbvkxqjz"
@@ -166,16 +166,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     order. Documents are ordered by id, those without one last. A line stays in the first
     document that has it, there in its first place, unless a similar line stands in an earlier
     document; of similar lines that first occur in the same document, one stays. Lines under
-    ``LEAST_CHARS`` characters always stay. Null texts have no lines. Rows that repeat an id
+    ``LEAST_CHARS`` characters are similar to equal ones only, and blank lines always stay. Null texts have no lines. Rows that repeat an id
     count as one document.
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
     rows = docs.select(order.alias("id"), F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
-    placed = rows.select("id", "text_hash", F.posexplode("lines").alias("place", "line")).where(F.length("line") >= LEAST_CHARS)
+    placed = rows.select("id", "text_hash", F.posexplode("lines").alias("place", "line")).where(F.col("line").rlike(r"\S"))
     placed = placed.withColumn("key", F.xxhash64("line"))
     distinct = saved(placed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")))
     firsts = distinct.select("key", "first")
-    pairs = saved(similar_lines(placed.select("key", "line")))
+    pairs = saved(similar_lines(placed.select("key", "line").where(F.length("line") >= LEAST_CHARS)))
     pairs = pairs.join(firsts.select(F.col("key").alias("a"), F.col("first").alias("first_a")), "a")
     pairs = pairs.join(firsts.select(F.col("key").alias("b"), F.col("first").alias("first_b")), "b")
     later = F.when(F.struct("first_a", "a") > F.struct("first_b", "b"), F.col("a")).otherwise(F.col("b"))

@@ -78,6 +78,12 @@ def test_lines_within_two_edits_repeat(spark):
     assert [r[0] for r in pairs.select(lines.within_edits(F.col("a"), F.col("b"))).collect()] == [True, True, False, True]
 
 
+def test_short_lines_repeat_exactly(spark):
+    docs = [(1, "All rights reserved.\n\nOne"), (2, "Two\n\nAll rights reserved.\n \nTwo"), (3, "All rights reserved!\n \nTen")]
+    found = {r.doc_id: r.repeated for r in lines.repeated_lines(frame(spark, docs)).collect()}
+    assert found == {1: [], 2: [2, 4], 3: []}
+
+
 def test_edited_passage_is_found(spark):
     passage = words(80, 5)
     edited = [*passage[:30], "other", *passage[31:60], *passage[61:]]
