@@ -3,8 +3,9 @@
 Every piece of text hangs on a path of tags from the page's root. Text length and punctuation
 are summed per path: an article's paragraphs share a path with much text in each node, a
 menu's entries share one with little. Both ratios are smoothed in page order, multiplied,
-and compared with their spread over the page. Text that stands in the same container as the
-chosen paths, such as headings and short paragraphs, belongs to the article.
+and compared with their spread over the page. The nearest element around all chosen paths is
+the article, with all its blocks, such as headings and short paragraphs. Where pages mark no
+article, lists of links are left out of it.
 
 Elements that state by tag, class, id or role that they are no article text (menus, adverts,
 comments and so on) are left out beforehand.
@@ -16,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -55,11 +57,13 @@ _PUNCTUATION = re.compile(r"[.,;:!?。，、！？؟،।]")
 
 
 class Node(NamedTuple):
-    """A block's text, the path of block elements above it, and how much of it is link text."""
+    """A block's text, the path of block elements above it, how much of it is link text in how many links, and the number of the element around it."""
 
     path: tuple[str, ...]
     text: str
     linked: int
+    links: int
+    parent: int
 
 
 def _other(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -75,22 +79,23 @@ def _other(tag: str, attributes: str, inside_article: bool) -> bool:
 def text_nodes(html: str) -> list[Node]:
     """The blocks of text of a page in page order, without those in elements that hold no article text."""
     nodes: list[Node] = []
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    linked = at = skipped = 0
+    linked = links = at = skipped = opened = 0
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, links
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                nodes.append(Node(tuple(t for t, _ in stack if t in BLOCK_TAGS), text, linked))
+                above = [(t, number) for t, _, number in stack if t in BLOCK_TAGS]
+                nodes.append(Node(tuple(t for t, _ in above), text, linked, links, above[-2][1] if len(above) > 1 else 0))
             parts.clear()
-        linked = 0
+        linked = links = 0
 
     def close(depth: int) -> None:
         nonlocal skipped
-        skipped -= sum(other for _, other in stack[depth:])
+        skipped -= sum(other for _, other, _ in stack[depth:])
         del stack[depth:]
 
     while at < len(html):
@@ -98,7 +103,7 @@ def text_nodes(html: str) -> list[Node]:
         text = html[at : tag.start() if tag else len(html)]
         if text and not skipped:
             parts.append(text)
-            if any(t == "a" for t, _ in stack[-4:]):
+            if any(t == "a" for t, *_ in stack[-4:]):
                 linked += len(text)
         if not tag:
             break
@@ -128,8 +133,10 @@ def text_nodes(html: str) -> list[Node]:
                 break
             if stack[i][0] in _CONTAINERS or ends == {"p"} and stack[i][0] in BLOCK_TAGS:
                 break
-        other = _other(name, tag[3], any(t in ("article", "main") for t, _ in stack))
-        stack.append((name, other))
+        other = _other(name, tag[3], any(t in ("article", "main") for t, *_ in stack))
+        opened += 1
+        links += name == "a"
+        stack.append((name, other, opened))
         skipped += other
     flush()
     return nodes
@@ -157,15 +164,24 @@ def main_text(html: str) -> str:
     if not nodes:
         return ""
     ratios = path_ratios(nodes)
-    chosen = np.flatnonzero(ratios >= THRESHOLD * ratios.std())
-    size: Counter = Counter()
-    for i in chosen:
-        size[nodes[i].path[:-1]] += len(nodes[i].text) - nodes[i].linked
-    most = max(size.values(), default=0)
-    containers = {path for path, n in size.items() if 4 * n >= most}
-    return "\n".join(
-        n.text for n in nodes if any(n.path[: len(c)] == c for c in containers) and 2 * n.linked <= len(n.text)
-    )
+    chosen = [nodes[i] for i in np.flatnonzero(ratios >= THRESHOLD * ratios.std()) if 2 * nodes[i].linked <= len(nodes[i].text)]
+    if not chosen:
+        return ""
+    marked = [n for n in chosen if "article" in n.path]
+    if 2 * sum(len(n.text) for n in marked) >= sum(len(n.text) for n in chosen):
+        chosen = marked
+    article = commonprefix([n.path[:-1] for n in chosen])
+    if "article" in article:
+        article = article[: article.index("article") + 1]
+    text, linked = Counter(), Counter()
+    for n in nodes:
+        text[n.parent] += len(n.text)
+        linked[n.parent] += n.linked
+
+    def link_list(n: Node) -> bool:
+        return "article" not in n.path and 2 * n.linked > len(n.text) and (n.links > 1 or 2 * linked[n.parent] > text[n.parent])
+
+    return "\n".join(n.text for n in nodes if n.path[: len(article)] == article and not link_list(n))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -181,6 +181,15 @@ def test_article_without_its_surroundings(spark):
     assert found[2].text == found[3].text == found[4].text == "" and found[2].n_chars == 0
 
 
+def test_article_keeps_all_its_blocks():
+    body = "".join(f"<p>Paragraph {i} of the body, which is long, has commas, and goes on for quite a while, as such texts do.</p>" for i in range(9))
+    page = f"<body><div><a href=a>Home</a> <a href=b>News</a></div><article><h1>Title</h1><p>Lead.</p><div>{body}<p><a href=c>The report in full</a></p></div></article></body>"
+    found = extraction.main_text(page).split("\n")
+    assert found[:2] == ["Title", "Lead."] and found[-1] == "The report in full" and len(found) == 12
+    unmarked = extraction.main_text(page.replace("article>", "div>")).split("\n")
+    assert unmarked == found
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     for found in (minhash.near_duplicates(none), lines.repeated_lines(none), passages.repeated_passages(none), toxicity.score_toxicity(none, toxicity.train_toxicity_model(none, spark.createDataFrame([], "doc_id long, toxic int")))):
