@@ -8,7 +8,7 @@ the article, with all its blocks, such as headings and short paragraphs. Where p
 article, lists of links are left out of it.
 
 Elements that state by tag, class, id or role that they are no article text (menus, adverts,
-comments and so on) are left out beforehand.
+comments and so on) are left out beforehand, unless most of the page's text is in them.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ OTHER_WORDS = frozenset(
     " popup promo promotion recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe"
     " subscription tags toolbar topbar widget widgets".split()
 )
+#: Those of them that name readers' comments, which can be longer than the article and be marked as articles themselves.
+COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
 #: An open element ends when one of these starts before its container ends.
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _CONTAINERS = frozenset("ul ol menu dl table".split())
@@ -52,6 +54,8 @@ THRESHOLD = 0.5
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: Names that tell a state or topic of an element, not what it is.
+_STATES = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag)[-_]\S+|(?<!\S)\S+-(?:open|closed)(?!\S)", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？؟،।]")
 
@@ -66,20 +70,29 @@ class Node(NamedTuple):
     parent: int
 
 
-def _other(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element says that it holds no article text."""
+def _other(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
+    """Whether an element says that it holds no article text, and whether it does so for certain."""
     if tag in OTHER_TAGS or tag == "header" and not inside_article:
-        return True
+        return True, True
     if tag in ("html", "body", "main") or "=" not in attributes:
-        return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes))
-    return any(w.lower() in OTHER_WORDS for w in _WORD.findall(names))
+        return False, False
+    names = _STATES.sub(" ", " ".join("".join(m) for m in _NAMES.findall(attributes)))
+    words = {w.lower() for w in _WORD.findall(names)}
+    comments = not words.isdisjoint(COMMENT_WORDS)
+    return comments or tag != "article" and not words.isdisjoint(OTHER_WORDS), comments
 
 
-def text_nodes(html: str) -> list[Node]:
-    """The blocks of text of a page in page order, without those in elements that hold no article text."""
+def text_nodes(html: str, kept: frozenset[int] = frozenset()) -> list[Node]:
+    """The blocks of text of a page in page order, without those in elements that hold no article text.
+
+    An element's names are not believed if it holds most of the text in the page's articles, or
+    of all text where none is marked. Such elements are found first and then given in ``kept``, by number.
+    """
     nodes: list[Node] = []
     stack: list[tuple[str, bool, int]] = []
+    # Text outside comments so far, in all and in articles: now, and where elements began whose names may mislead.
+    seen, begun, held = (0, 0), {}, {}
+    certain: set[int] = set()
     parts: list[str] = []
     linked = links = at = skipped = opened = 0
 
@@ -95,12 +108,18 @@ def text_nodes(html: str) -> list[Node]:
 
     def close(depth: int) -> None:
         nonlocal skipped
-        skipped -= sum(other for _, other, _ in stack[depth:])
+        for _, other, number in stack[depth:]:
+            skipped -= other
+            certain.discard(number)
+            if number in begun:
+                held[number] = tuple(now - before for now, before in zip(seen, begun.pop(number), strict=True))
         del stack[depth:]
 
     while at < len(html):
         tag = _TAG.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
+        if not certain and (size := len(text.strip())) and not any(t == "a" for t, *_ in stack[-4:]):
+            seen = seen[0] + size, seen[1] + size * any(t == "article" for t, *_ in stack)
         if text and not skipped:
             parts.append(text)
             if any(t == "a" for t, *_ in stack[-4:]):
@@ -133,13 +152,21 @@ def text_nodes(html: str) -> list[Node]:
                 break
             if stack[i][0] in _CONTAINERS or ends == {"p"} and stack[i][0] in BLOCK_TAGS:
                 break
-        other = _other(name, tag[3], any(t in ("article", "main") for t, *_ in stack))
+        other, sure = _other(name, tag[3], any(t in ("article", "main") for t, *_ in stack))
         opened += 1
+        other = other and opened not in kept
+        if other and sure:
+            certain.add(opened)
+        elif other:
+            begun[opened] = seen
         links += name == "a"
         stack.append((name, other, opened))
         skipped += other
     flush()
-    return nodes
+    close(0)
+    which = int(seen[1] > 0)
+    most = frozenset(number for number, amount in held.items() if 2 * amount[which] > seen[which])
+    return text_nodes(html, kept | most) if most else nodes
 
 
 def path_ratios(nodes: list[Node]) -> np.ndarray:

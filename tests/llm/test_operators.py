@@ -190,6 +190,19 @@ def test_article_keeps_all_its_blocks():
     assert unmarked == found
 
 
+def test_article_in_elements_with_misleading_names():
+    body = "".join(f"<p>Paragraph {i} of the body, which has commas, and a stop.</p>" for i in range(4))
+    talk = "<section id=comments>" + "<article class=comment-body><p>I disagree, entirely, and at length, with all of this.</p></article>" * 9 + "</section>"
+    for start, end in (
+        ("<article class='post hentry category-legal tag-social'>", "</article>"),
+        ("<div class='content has-sidebar'><article>", "</article></div>"),
+        ("<div class='share-page'><article class='social'>", "</article></div>"),
+        ("<div class='legal'>", "</div>"),
+    ):
+        found = extraction.main_text(f"<body><div class=menu><p>Home</p></div>{start}{body}{end}{talk}</body>")
+        assert found.count("Paragraph") == 4 and "disagree" not in found and "Home" not in found
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     for found in (minhash.near_duplicates(none), lines.repeated_lines(none), passages.repeated_passages(none), toxicity.score_toxicity(none, toxicity.train_toxicity_model(none, spark.createDataFrame([], "doc_id long, toxic int")))):
