@@ -31,15 +31,20 @@ LEAST_SEEDS = 8
 BLOCK_CHARS = 16_000_000
 #: Share of an item's words that the alignment must score, each mismatch and gap taken off.
 LEAST_SCORE = 0.5
+#: Words that the alignment must score in any case; shorter items must occur whole.
+LEAST_WORDS = 8
+#: Items that chance makes more often than this in the whole corpus are not looked for.
+BY_CHANCE = 0.01
 
 _FILTER_BITS = 22
 
 
 class Benchmark(NamedTuple):
-    """A block of items: their ids and words, and where each seed occurs in them."""
+    """A block of items: their ids and words, which of them chance can make, and where each seed of the others occurs."""
 
     ids: list[int]
     words: list[np.ndarray]
+    by_chance: list[int]
     seeds: np.ndarray
     items: np.ndarray
     places: np.ndarray
@@ -94,12 +99,15 @@ def _load(items: DataFrame, texts: DataFrame) -> Benchmark:
     # A word that only the benchmark has counts as rare, not as impossible.
     found, total = _word_shares(texts, known) if len(known) else (np.zeros(0), 1)
     shares, rare = np.log(np.maximum(found, 1e-9)), np.log(max(RARE, 0.01 / total))
-    seeds, item_numbers, places = [], [], []
+    seeds, item_numbers, places, by_chance = [], [], [], []
     for i, item in enumerate(words):
         size = min(SEED_WORDS, len(item))
         grams = sequences(item, size) if size else item
         if not len(grams):
             continue
+        if shares[np.searchsorted(known, item)].sum() > np.log(BY_CHANCE / total):
+            by_chance.append(i)
+            continue
         chance = np.convolve(shares[np.searchsorted(known, item)], np.ones(size), "valid")
         least = np.sort(chance)[min(LEAST_SEEDS, len(chance)) - 1]
         at = np.flatnonzero(chance <= max(rare, least))
@@ -110,7 +118,7 @@ def _load(items: DataFrame, texts: DataFrame) -> Benchmark:
     order = np.argsort(joined[0], kind="stable")
     maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
     maybe[joined[0] >> np.uint64(64 - _FILTER_BITS)] = True
-    return Benchmark(ids, words, *(x[order] for x in joined), maybe)
+    return Benchmark(ids, words, by_chance, *(x[order] for x in joined), maybe)
 
 
 def benchmark_blocks(benchmark: DataFrame, texts: DataFrame) -> list[Broadcast]:
@@ -175,7 +183,7 @@ def find_leaks(column: pa.Array, benchmark: Benchmark) -> Iterator[Leak]:
                     if score > best[0]:
                         best = (score, lowest + a, lowest + b)
                     start = i
-            if best[0] >= LEAST_SCORE * size:
+            if best[0] >= max(LEAST_SCORE * size, min(LEAST_WORDS, size)):
                 yield Leak(lo + row, item, best[0] / size, best[1] - int(bounds[row]), best[2] - int(bounds[row]))
 
 
@@ -185,7 +193,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Takes ``docs(doc_id, text)`` and ``benchmark(item_id, text)``. Returns ``doc_id``,
     ``item_id``, ``score`` (aligned words less mismatches and gaps, as a share of the item),
     and ``first_word`` and ``last_word`` (exclusive) of the passage. A document has one row
-    per item. Null and empty texts match nothing.
+    per item. Null and empty texts match nothing, nor do the items of ``items_by_chance``.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     results = []
@@ -205,6 +213,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return result
 
 
+def items_by_chance(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``item_id`` and ``n_words`` of the benchmark items too short and common to tell from chance.
+
+    Documents that have their words are not counted as contaminated.
+    """
+    blocks = [b.value for b in benchmark_blocks(benchmark, docs)]
+    return docs.sparkSession.createDataFrame([(b.ids[i], len(b.words[i])) for b in blocks for i in b.by_chance], "item_id long, n_words int")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item; all columns stay."""
     clean = docs

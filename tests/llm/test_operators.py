@@ -124,6 +124,16 @@ def test_edited_benchmark_item_is_found(spark):
     assert clean.columns == docs.columns and clean.count() == 1 + len(ODD)
 
 
+def test_short_benchmark_items_must_occur_whole(spark):
+    question = "What is the capital of France?"
+    texts = ["Tell me, what is the matter?", f"Quiz: {question} Paris.", "In France we ate well.", "What is the capital of Spain?"]
+    docs = frame(spark, [*((i, t) for i, t in enumerate(texts)), *((10 + i, " ".join(words(50, 80 + i))) for i in range(5))])
+    benchmark = spark.createDataFrame([(7, question), (8, "France")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()] == [(1, 7)]
+    assert decontamination.drop_contaminated(docs, benchmark).count() == 8
+    assert [tuple(r) for r in decontamination.items_by_chance(docs, benchmark).collect()] == [(8, 1)]
+
+
 def test_languages_of_unseen_texts(spark):
     def text(letters, seed):
         return " ".join(words(30, seed, letters))
