@@ -126,6 +126,17 @@ def language_shares(texts: list[bytes], model: LanguageModel) -> np.ndarray:
     return result
 
 
+def known_shares(texts: list[bytes], model: LanguageModel) -> np.ndarray:
+    """Share of each lower-case text's words that some language of the model explains better than chance letters do."""
+    codes, starts, bounds = letter_sequences(texts)
+    if not len(starts) or not model.languages:
+        return np.zeros(len(texts))
+    fit = np.add.reduceat(model.likelihoods[codes], starts, axis=0).max(axis=1)
+    chance = -TABLE_BITS * np.log(2) * np.diff(np.append(starts, len(codes)))
+    known = np.concatenate(([0], np.cumsum(fit > chance)))
+    return (known[bounds[1:]] - known[bounds[:-1]]) / np.maximum(1, np.diff(bounds))
+
+
 def _predict(column: pa.Array, model: LanguageModel) -> tuple[list[str], list[float]]:
     """Main language of each text and its share."""
     names, scores = [], []
@@ -160,7 +171,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """``docs`` whose main language has at least ``least_share`` of the words; all columns stay.
+    """``docs`` of whose words at least ``least_share`` are in the model's languages, in one or several; all columns stay.
 
     Documents without letters go as well.
     """
@@ -168,8 +179,11 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, least_share: float
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = _predict(batch["text"], shared.value)
-            yield batch.filter(pa.array([n != UNKNOWN and s >= least_share for n, s in zip(names, scores, strict=True)], pa.bool_()))
+            texts, keep = _lowered(batch["text"]), []
+            for lo, hi in row_groups(texts):
+                shares = known_shares(texts[lo:hi], shared.value)
+                keep += [bool(s > 0 and s >= least_share) and any(c.isalpha() for c in t.decode()) for t, s in zip(texts[lo:hi], shares, strict=True)]
+            yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -147,6 +147,16 @@ def test_languages_of_unseen_texts(spark):
     assert 900 not in {r.doc_id for r in language.drop_unidentified(docs, model).collect()}
 
 
+def test_documents_in_several_languages_stay(spark):
+    letters = {"aa": "abcde", "mm": "lmnop", "vv": "vwxyz"}
+    known = [(" ".join(words(30, i, s)), name) for name, s in letters.items() for i in range(20)]
+    model = language.train_language_model(spark.createDataFrame(known, "text string, lang string"))
+    mixed = [w for s, n in zip(letters.values(), (40, 35, 25), strict=True) for w in words(n, 99, s)]
+    docs = frame(spark, [(1, " ".join(mixed)), (2, " ".join(words(100, 98, "fghijkqrstu"))), *ODD])
+    kept = {r.doc_id for r in language.drop_unidentified(docs, model).collect()}
+    assert 1 in kept and not kept & {2, 900, 901, 902, 904}
+
+
 def test_toxicity_of_unseen_texts(spark):
     rows = [(i, " ".join(words(40, i) + (["grumblefoo"] if i % 4 == 0 else []))) for i in range(200)]
     docs = frame(spark, rows + ODD)
