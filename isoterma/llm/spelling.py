@@ -29,8 +29,11 @@ LETTERS = "a-zÀ-ÿ"
 #: Characters of text taken apart at once; longer texts are cut between words.
 PIECE = 1 << 20
 
+#: Documents that a task takes at once.
+ROWS = 512
+
 #: Distinct words that a task counts before it passes them on.
-HELD_WORDS = 300_000
+HELD_WORDS = 100_000
 
 #: Classes in which letters are counted to place words in blocks.
 CLASSES = 6
@@ -39,7 +42,7 @@ CLASSES = 6
 BLOCK_CHARS, SHORT = 1 << 16, 16
 
 #: Gram matrix entries computed at once.
-MATRIX = 1 << 22
+MATRIX = 1 << 20
 
 _GAP = re.compile(f"[^{LETTERS}]")
 
@@ -55,6 +58,12 @@ def pieces(text: bytes) -> Iterator[str]:
         at = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``ROWS``, so that few texts are copied at a time."""
+    for batch in batches:
+        yield from (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS))
+
+
 def _word_counter(least_length: int):
     find = re.compile(f"[{LETTERS}]{{{least_length},}}").findall
 
@@ -64,7 +73,7 @@ def _word_counter(least_length: int):
         def counted() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in text_bytes(batch["text"]):
                 for piece in pieces(text):
                     counts.update(find(piece))
