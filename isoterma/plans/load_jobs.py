@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from isoterma import schemas
 from isoterma.operators import cleaning, conflicts, quality
@@ -19,12 +20,15 @@ from isoterma.operators.outliers import (
     STATION_MONTH_STATS_SQL,
     STATS_COLUMNS,
     detect_outliers,
-    station_month_stats,
+    mergeable_stats,
+    value_counts,
 )
 from isoterma.operators.validation import ModelTables, validate_relational_model
 from isoterma.plans.tables import StationTables
 from isoterma.sources.files import export_csv, read_dimension_csv
-from isoterma.sources.store import BatchLog, VersionedStore, ensure_checkpoint_dir, shared_dir, source_key
+from isoterma.sources.monthly import MONTH, MonthlyTable
+from isoterma.sources.store import BatchLog, VersionedStore, ensure_checkpoint_dir, files_state, new_version, shared_dir, source_key
+from isoterma.sources.tables import table_path
 
 
 def _store(spark: SparkSession, job: str, tables_dir: str) -> VersionedStore:
@@ -258,21 +262,49 @@ def in_periods_of(facts: DataFrame, readings: DataFrame) -> DataFrame:
     return facts.where(F.col(PERIOD).isin(periods))
 
 
+def carried_readings(added: DataFrame, facts: DataFrame, last_id: int) -> DataFrame:
+    """Readings merged earlier that a new state of the fact table lacks.
+
+    They keep their ids where these are larger than ``last_id``, the largest of
+    the fact table; the others get new ones after all of them.
+    """
+    missing = added.join(facts.select(*cleaning.FACT_KEY), cleaning.FACT_KEY, "left_anti").select(*cleaning.FACT_COLUMNS).checkpoint()
+    free = F.col("id") > last_id
+    largest = missing.where(free).agg(F.max("id").alias("m")).first()["m"] or last_id
+    renumbered = assign_dense_ids(missing.where(~free).drop("id"), cleaning.FACT_ORDER, first_id=largest + 1)
+    return missing.where(free).unionByName(renumbered.select(*cleaning.FACT_COLUMNS))
+
+
+MERGE_START = "estado string, carpeta string"
+
+
 def merged_facts(spark: SparkSession, tables_dir: str) -> BatchLog:
     """The stored fact table, after adding the feed readings that it lacks.
 
     Batch 0 is the folder's ``observaciones``; each merge that finds new
-    readings appends them as one more batch and rewrites nothing. The table
-    belongs to one state of ``observaciones``: when that changes, a new one
-    starts from it, so its new rows are kept and no id is given twice.
+    readings appends them as one more batch and rewrites nothing. When the
+    files of ``observaciones`` change, a new table starts from them and takes
+    over the readings merged so far, also those that the feed no longer has.
     """
     ensure_checkpoint_dir(spark)
     t = StationTables(spark, tables_dir)
     base = t.observaciones.select(*cleaning.FACT_COLUMNS)
-    state = base.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*base.columns)).alias("x")).first()
-    root = shared_dir(spark, "merged_facts", source_key(tables_dir), f"{state['n']}_{state['x'] or 0}")
-    table = BatchLog(spark, root, with_period(base).schema)
-    table.append(0, with_period(base), id_column="id", partition_by=[PERIOD])
+    stored = with_period(base)
+    root = shared_dir(spark, "merged_facts", source_key(tables_dir))
+    starts = VersionedStore(spark, f"{root}/inicio")
+    state = files_state(spark, table_path(tables_dir, "observaciones"))
+    last = starts.read("inicio").first() if starts.has() else None
+    if last is not None and last["estado"] == state:
+        table = BatchLog(spark, f"{root}/{last['carpeta']}", stored.schema)
+    else:
+        folder = new_version()
+        table = BatchLog(spark, f"{root}/{folder}", stored.schema)
+        table.append(0, stored, id_column="id", partition_by=[PERIOD])
+        if last is not None:
+            added = BatchLog(spark, f"{root}/{last['carpeta']}", stored.schema).read(after=0)
+            carried = carried_readings(added, base, table.max_id())
+            table.append(1, with_period(carried), id_column="id", partition_by=[PERIOD])
+        starts.commit({"inicio": spark.createDataFrame([(state, folder)], MERGE_START)})
     feed = cleaning.parse_raw_feed(t.datos_provisionales)
     added = new_readings(in_periods_of(table.read(), feed), feed, table.max_id() + 1)
     if not added.isEmpty():
@@ -288,38 +320,34 @@ def merge_feed_into_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_facts(spark, tables_dir).read().select(*cleaning.FACT_COLUMNS)
 
 
-def station_month_stats_update(stats: DataFrame, facts: DataFrame, added: DataFrame, year: int = 2024) -> DataFrame:
-    """Statistics table with the station-months that ``added`` touches recomputed.
-
-    ``facts`` has the added readings already. Exact quartiles cannot be merged
-    from partial results, so each touched station-month is recomputed from all
-    its readings; untouched rows are kept as they are.
-    """
-    touched = added.select("estacion_id", PERIOD).distinct()
-    fresh = station_month_stats(in_periods_of(facts, added).join(touched, ["estacion_id", PERIOD], "left_semi"), year)
-    months = touched.where(F.floor(F.col(PERIOD) / 100) == year).select("estacion_id", (F.col(PERIOD) % 100).alias("mes"))
-    kept = stats.join(months, ["estacion_id", "mes"], "left_anti")
-    return kept.select(*STATS_COLUMNS).unionByName(fresh.select(*STATS_COLUMNS))
+MERGEABLE_STATS = StructType(
+    [
+        StructField("estacion_id", StringType()),
+        *[StructField(c, DoubleType()) for c in STATS_COLUMNS[2:]],
+        StructField("valores", ArrayType(StructType([StructField("valor", DoubleType()), StructField("n", LongType())]))),
+    ]
+)
 
 
-def incremental_station_month_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_station_month_stats(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
     """Keep the stored station-month statistics current with the merged fact table.
 
-    Each stored version names the last batch of facts that it covers, so only
-    later batches are looked at.
+    Each version names the last batch of facts that it covers. Only readings of
+    later batches are read; their values are added to the stored value counts
+    of the months that they touch.
     """
-    table = merged_facts(spark, tables_dir)
-    store = VersionedStore(spark, f"{table.root}/estadisticas")
-    last = table.last_batch()
-    if not store.has():
-        base = StationTables(spark, tables_dir).observaciones
-        store.commit({"estadisticas": station_month_stats(base).withColumn("lote", F.lit(0).cast("long"))})
-    stats = store.read("estadisticas")
-    covered = stats.agg(F.max("lote").alias("b")).first()["b"] or 0
+    facts = merged_facts(spark, tables_dir)
+    stats = MonthlyTable(spark, f"{facts.root}/estadisticas", MERGEABLE_STATS)
+    latest, last = stats.latest(), facts.last_batch()
+    covered = int(latest["covers"]) if latest else -1
     if covered < last:
-        updated = station_month_stats_update(stats, table.read(), table.read(after=covered))
-        store.commit({"estadisticas": updated.withColumn("lote", F.lit(last).cast("long"))})
-    return store.read("estadisticas").select(*STATS_COLUMNS)
+        added = value_counts(facts.read(after=covered)).checkpoint()
+        months = [r[MONTH] for r in added.select(MONTH).distinct().collect()]
+        old = stats.read(months).select("estacion_id", MONTH, F.inline("valores"))
+        stats.replace(mergeable_stats(old.unionByName(added)), ["estacion_id"], months, covers=str(last))
+        stats.remove_superseded()
+    months = [m for m in stats.months() if m.year == year]
+    return stats.read(months).withColumn(MONTH, F.month(MONTH).cast("int")).select(*STATS_COLUMNS)
 
 
 def feed_station_places(descriptors: DataFrame, municipalities: DataFrame, departments: DataFrame, zones: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Callable
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -69,10 +70,32 @@ def source_key(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
-def _new_version() -> str:
+def new_version() -> str:
+    """A name that sorts after those given before."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The records of a commit log; None before the first commit."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def files_state(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file under ``paths`` is added, removed or written anew.
+
+    It comes from the files' names, sizes and times; their content is not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    hashed = F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime")))
+    state = files.agg(F.count(F.lit(1)).alias("n"), hashed.alias("x")).first()
+    return f"{state['n']}_{state['x'] or 0}"
+
+
 class VersionedStore:
     """A set of tables replaced together.
 
@@ -137,7 +160,7 @@ class VersionedStore:
         ``check`` is called with the written but uncommitted version; if it
         raises, nothing is committed and readers keep the previous version.
         """
-        version = _new_version()
+        version = new_version()
         for name, write in writers.items():
             write(f"{self.root}/v={version}/{name}")
         if check is not None:

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from isoterma import schemas
+from isoterma.operators import outliers
 from isoterma.plans import load_jobs
 from tests.conftest import rows
 
@@ -71,3 +72,25 @@ def test_statistics_follow_the_merged_facts(spark, tables):
     tables(feed=[feed_row(14.0, 2, 5), feed_row(8.0, 3)])
     assert means(folder) == {1: (20.0, 20.0), 2: (12.0, 14.0), 3: (8.0, 8.0)}
     assert means(folder) == {1: (20.0, 20.0), 2: (12.0, 14.0), 3: (8.0, 8.0)}
+
+
+def test_readings_of_earlier_downloads_outlive_a_changed_fact_table(spark, tables):
+    folder = tables([fact(5, 20.0, 1)], [feed_row(22.0, 2), feed_row(23.0, 3)])
+    load_jobs.merge_feed_into_facts(spark, folder)
+    tables([fact(5, 20.0, 1), fact(6, 30.0, 4)], [feed_row(24.0, 5)])
+    found = {tuple(r) for r in load_jobs.merge_feed_into_facts(spark, folder).collect()}
+    assert found == {fact(5, 20.0, 1), fact(6, 30.0, 4), fact(7, 23.0, 3), fact(8, 22.0, 2), fact(9, 24.0, 5)}
+
+
+def test_statistics_from_value_counts_equal_those_from_readings(spark, small_dir):
+    readings = spark.read.parquet(f"{small_dir}/observaciones.parquet")
+    halves = readings.randomSplit([0.5, 0.5], 1)
+    merged = outliers.mergeable_stats(outliers.value_counts(halves[0]).unionByName(outliers.value_counts(halves[1])))
+
+    def numbers(values):
+        return [float("inf") if v is None else v for v in values]
+
+    found = {(r.estacion_id, r.mes.month): numbers(tuple(r)[1:7]) for r in merged.collect() if r.mes.year == 2024}
+    expected = {(r.estacion_id, r.mes): numbers(tuple(r)[2:]) for r in outliers.station_month_stats(readings).collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[k] == pytest.approx(expected[k], rel=1e-9) for k in expected)
