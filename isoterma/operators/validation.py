@@ -5,9 +5,9 @@ rule of the station model becomes a job that returns the rows breaking it;
 a caller that wants the database behaviour passes ``strict=True`` and gets
 an error before anything is written.
 
-Every check aggregates before it joins: a foreign key is checked on the
-distinct child values with their counts, so the fact table is reduced
-map-side to one row per station or sensor before it meets its parent.
+Keys, references and lengths are all judged on the distinct values of some
+columns with their counts. One scan of a table counts the values for all its
+rules, and references meet their parents only after that.
 """
 
 from __future__ import annotations
@@ -107,16 +107,12 @@ def feed_null_counts(raw: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(RAW_FEED_SOURCE_COLUMNS)}, {pairs}) AS (columna, nulos)")
 
 
-def _over_length(df: DataFrame, limits: dict[str, int]) -> DataFrame:
-    """``(columna, valor, filas)`` for each distinct value longer than its column's limit, in one pass."""
-    too_long = [F.when(F.char_length(c) > n, F.struct(F.lit(c).alias("columna"), F.col(c).alias("valor"))) for c, n in limits.items()]
-    found = df.select(F.explode(F.array_compact(F.array(*too_long))).alias("v"))
-    return found.groupBy("v.columna", "v.valor").agg(F.count(F.lit(1)).alias("filas"))
-
-
 def feed_over_length(raw: DataFrame, limits: dict[str, int] = FEED_MAX_LENGTHS) -> DataFrame:
-    """Distinct feed values longer than their column's limit, with length and row count."""
-    return _over_length(raw, limits).select("columna", "valor", F.char_length("valor").cast("int").alias("longitud"), "filas")
+    """Distinct feed values longer than their column's limit, with length and row count, in one pass."""
+    too_long = [F.when(F.char_length(c) > n, F.struct(F.lit(c).alias("columna"), F.col(c).alias("valor"))) for c, n in limits.items()]
+    found = raw.select(F.explode(F.array_compact(F.array(*too_long))).alias("v"))
+    counted = found.groupBy("v.columna", "v.valor").agg(F.count(F.lit(1)).alias("filas"))
+    return counted.select("columna", "valor", F.char_length("valor").cast("int").alias("longitud"), "filas")
 
 
 def not_null_violations(table: str, df: DataFrame) -> DataFrame:
@@ -133,51 +129,63 @@ def not_null_violations(table: str, df: DataFrame) -> DataFrame:
     )
 
 
-def max_length_violations(table: str, df: DataFrame, limits: dict[str, int]) -> DataFrame:
-    """One row per distinct value of ``df`` longer than its column's limit."""
-    found = _over_length(df, limits)
-    return found.select(F.lit(table).alias("tabla"), F.lit("max_length").alias("regla"), F.col("columna").alias("columnas"), "valor", "filas")
+@dataclass(frozen=True)
+class Rule:
+    """A rule that the distinct values of some columns show: their counts, lengths or parents."""
+
+    table: str
+    name: str
+    columns: tuple[str, ...]
+    limit: int | None = None
+    parent: str | None = None
+
+    def broken(self) -> Column:
+        """Whether a value that stands in ``filas`` rows breaks the rule; a foreign key still has to miss its parent."""
+        present = reduce(Column.__and__, [F.col(c).isNotNull() for c in self.columns])
+        if self.name == "primary_key":
+            return ~present | (F.col("filas") > 1)
+        if self.name == "unique":
+            return present & (F.col("filas") > 1)
+        return F.char_length(self.columns[0]) > self.limit if self.name == "max_length" else present
+
+
+MODEL_RULES = [
+    *[Rule(table, "primary_key", ("id",)) for table in ("departamentos", "zonas", "municipios", "estaciones", "sensores", "observaciones")],
+    *[Rule(table, "unique", tuple(columns)) for table, columns in MODEL_UNIQUE_KEYS],
+    *[Rule(table, "foreign_key", (column,), parent=parent) for table, column, parent in MODEL_FOREIGN_KEYS],
+    *[Rule(table, "max_length", (column,), limit=n) for table, limits in MODEL_MAX_LENGTHS.items() for column, n in limits.items()],
+]
 
 
-def primary_key_violations(table: str, df: DataFrame, key: str = "id") -> DataFrame:
-    """Null or repeated key values of ``df``."""
-    counted = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("filas"))
-    return counted.where(F.col("_k").isNull() | (F.col("filas") > 1)).select(
-        F.lit(table).alias("tabla"),
-        F.lit("primary_key").alias("regla"),
-        F.lit(key).alias("columnas"),
-        _as_text(F.col("_k")).alias("valor"),
-        "filas",
-    )
+def table_violations(tables: dict[str, DataFrame], table: str, rules: list[Rule]) -> DataFrame:
+    """Each value that breaks a rule of one table, with its number of rows; the table is scanned once.
 
+    Grouping sets count the values of all rules' columns together. Counts are
+    first added up where the rows are, so only a key of many values moves much.
+    """
+    sets = sorted({rule.columns for rule in rules})
+    columns = sorted({c for s in sets for c in s})
+    counted = tables[table].groupingSets([list(s) for s in sets], *columns).agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("filas"))
 
-def unique_violations(table: str, df: DataFrame, cols: list[str]) -> DataFrame:
-    """Values of ``cols`` held by two or more rows; keys with a null part are skipped."""
-    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    counted = df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("filas"))
-    return counted.where(F.col("filas") > 1).select(
-        F.lit(table).alias("tabla"),
-        F.lit("unique").alias("regla"),
-        F.lit(",".join(cols)).alias("columnas"),
-        _key_text(cols).alias("valor"),
-        "filas",
-    )
+    def found(rule: Rule) -> Column:
+        absent = int("".join("0" if c in rule.columns else "1" for c in columns), 2)
+        text = _key_text(list(rule.columns)) if len(rule.columns) > 1 else _as_text(F.col(rule.columns[0]))
+        names = {"tabla": rule.table, "regla": rule.name, "columnas": ",".join(rule.columns)}
+        row = F.struct(*[F.lit(v).alias(k) for k, v in names.items()], text.alias("valor"), F.lit(rule.parent).cast("string").alias("padre"))
+        return F.when((F.col("_set") == absent) & rule.broken(), row)
 
+    report = counted.select(F.explode(F.array_compact(F.array(*map(found, rules)))).alias("v"), "filas").select("v.*", "filas")
+    parents = sorted({r.parent for r in rules if r.parent})
+    if parents:
+        ids = _union([tables[p].select(F.lit(p).alias("padre"), _as_text(F.col("id")).alias("valor")) for p in parents])
+        report = report.join(ids, ["padre", "valor"], "left_anti")
+    return report.select(*VIOLATION_COLUMNS)
 
-def foreign_key_violations(table: str, child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Distinct non-null child values with no parent ``id``, with their row counts."""
-    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
-        F.count(F.lit(1)).alias("filas")
-    )
-    parents = parent.select(F.col("id").alias("_v")).where(F.col("_v").isNotNull())
-    missing = values.join(parents, values["_v"] == parents["_v"], "left_anti")
-    return missing.select(
-        F.lit(table).alias("tabla"),
-        F.lit("foreign_key").alias("regla"),
-        F.lit(column).alias("columnas"),
-        _as_text(F.col("_v")).alias("valor"),
-        "filas",
-    )
+
+def rule_violations(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
+    """Each value that breaks one of the rules, over all their tables."""
+    named = dict.fromkeys(rule.table for rule in rules)
+    return _union([table_violations(tables, t, [r for r in rules if r.table == t]) for t in named])
 
 
 @dataclass(frozen=True)
@@ -202,22 +210,6 @@ class ModelTables:
         }
 
 
-def primary_key_report(model: ModelTables) -> DataFrame:
-    return _union([primary_key_violations(name, df) for name, df in model.by_name().items()])
-
-
-def unique_key_report(model: ModelTables) -> DataFrame:
-    tables = model.by_name()
-    return _union([unique_violations(name, tables[name], cols) for name, cols in MODEL_UNIQUE_KEYS])
-
-
-def foreign_key_report(model: ModelTables) -> DataFrame:
-    tables = model.by_name()
-    return _union(
-        [foreign_key_violations(child, tables[child], col, tables[parent]) for child, col, parent in MODEL_FOREIGN_KEYS]
-    )
-
-
 def validate_relational_model(model: ModelTables, strict: bool = False, rules: tuple[str, ...] | None = None) -> DataFrame:
     """Every not-null, length, primary-key, unique and foreign-key violation of the model.
 
@@ -226,15 +218,11 @@ def validate_relational_model(model: ModelTables, strict: bool = False, rules: t
     any row, so a caller can refuse to write a broken model.
     """
     tables = model.by_name()
-    parts = {
-        "not_null": lambda: _union([not_null_violations(n, df) for n, df in tables.items()]),
-        "max_length": lambda: _union([max_length_violations(n, tables[n], lim) for n, lim in MODEL_MAX_LENGTHS.items()]),
-        "primary_key": lambda: primary_key_report(model),
-        "unique": lambda: unique_key_report(model),
-        "foreign_key": lambda: foreign_key_report(model),
-    }
-    chosen = rules or tuple(parts)
-    report = _union([parts[r]().select(*VIOLATION_COLUMNS) for r in chosen])
+    chosen = [r for r in MODEL_RULES if rules is None or r.name in rules]
+    parts = [rule_violations(tables, chosen)] if chosen else []
+    if rules is None or "not_null" in rules:
+        parts += [not_null_violations(name, df) for name, df in tables.items()]
+    report = _union(parts)
     if strict:
         found = report.limit(20).collect()
         if found:
@@ -244,15 +232,15 @@ def validate_relational_model(model: ModelTables, strict: bool = False, rules: t
 
 
 def check_primary_keys(model: ModelTables) -> DataFrame:
-    return primary_key_report(model).select("tabla", "valor", "filas")
+    return validate_relational_model(model, rules=("primary_key",)).select("tabla", "valor", "filas")
 
 
 def check_unique_keys(model: ModelTables) -> DataFrame:
-    return unique_key_report(model).select("tabla", "columnas", "valor", "filas")
+    return validate_relational_model(model, rules=("unique",)).select("tabla", "columnas", "valor", "filas")
 
 
 def check_foreign_keys(model: ModelTables) -> DataFrame:
-    report = foreign_key_report(model)
+    report = validate_relational_model(model, rules=("foreign_key",))
     return report.select(F.concat_ws(".", "tabla", "columnas").alias("referencia"), "valor", "filas")
 
 

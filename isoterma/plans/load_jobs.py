@@ -8,7 +8,7 @@ stop half-way leaves the previous output in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -194,47 +194,40 @@ def normalize_tables(raw: DataFrame, rules=DEFAULT_STATION_REPAIRS) -> dict[str,
     }
 
 
+#: Rules that must hold before a load is written.
+KEY_RULES = ("primary_key", "unique", "foreign_key")
+
+
 def normalize_feed(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Whole load of the raw feed into the six-table model, with row counts.
 
-    The tables, the quarantine and the remaining station spelling conflicts
-    are written into a new, uncommitted version of the store.  The keys of
-    all six tables are then checked on the written files, which is cheap,
-    and the violations written beside them.  With ``strict`` any violation
-    stops the load before the commit, so readers keep the previous load;
-    otherwise the version is committed, replacing the previous load as one
-    unit.
+    The keys of all six tables are checked first. With ``strict`` any violation
+    stops the load before a file is written. Otherwise the tables, the quarantine,
+    the remaining station spelling conflicts and the violations are written and
+    committed together, replacing the previous load as one unit. Rows and nulls
+    are counted while the tables are written, so none is read again.
     """
     ensure_checkpoint_dir(spark)
-    raw = _feed(spark, tables_dir)
-    tables = normalize_tables(raw)
-    store = _store(spark, "normalize_feed", tables_dir)
-
-    def written(version: str) -> ModelTables:
-        return ModelTables(
-            **{name: spark.read.parquet(store.path(name, version)) for name in MODEL_COUNT_ORDER[:6]}
-        )
+    tables = normalize_tables(_feed(spark, tables_dir))
+    names = MODEL_COUNT_ORDER[:6]
+    tables |= {name: tables[name].checkpoint() for name in names if name != "observaciones"}
+    model = ModelTables(**{name: tables[name] for name in names})
+    broken = validate_relational_model(model, strict=strict, rules=KEY_RULES).checkpoint()
+    counts = {name: Observation(name) for name in MODEL_COUNT_ORDER}
+
+    def writer(name: str, df: DataFrame):
+        if name in counts:
+            nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns if name in names]
+            df = df.observe(counts[name], F.count(F.lit(1)).alias("filas"), *nulls)
+        return lambda path: df.write.mode("errorifexists").parquet(path)
 
     def write_violations(path: str) -> None:
-        version = path.rsplit("/", 2)[-2].split("=", 1)[1]
-        report = validate_relational_model(written(version), rules=("primary_key", "unique", "foreign_key"))
-        report.write.mode("errorifexists").parquet(path)
-
-    def check(version: str) -> None:
-        if strict:
-            validate_relational_model(written(version), strict=True, rules=("primary_key", "unique", "foreign_key"))
-
-    writers = {name: (lambda path, df=df: df.write.mode("errorifexists").parquet(path)) for name, df in tables.items()}
-    writers["violaciones"] = write_violations
-    version = store.commit_with(writers, check=check)
-    counts = [
-        store.read(name, version=version).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas")
-        for name in MODEL_COUNT_ORDER
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        nulls = [(name, "not_null", column, None, n) for name in names for column, n in counts[name].get.items() if column != "filas" and n]
+        broken.unionByName(spark.createDataFrame(nulls, broken.schema)).write.mode("errorifexists").parquet(path)
+
+    writers = {name: writer(name, df) for name, df in tables.items()}
+    _store(spark, "normalize_feed", tables_dir).commit_with(writers | {"violaciones": write_violations})
+    return spark.createDataFrame([(name, counts[name].get["filas"]) for name in MODEL_COUNT_ORDER], "tabla string, filas long")
 
 
 def new_readings(facts: DataFrame, parsed_feed: DataFrame, first_id: int) -> DataFrame:

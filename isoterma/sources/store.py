@@ -152,19 +152,11 @@ class VersionedStore:
 
         return self.commit_with({name: parquet_writer(name, df) for name, df in tables.items()})
 
-    def commit_with(
-        self, writers: dict[str, Callable[[str], None]], check: Callable[[str], None] | None = None
-    ) -> str:
-        """Call each writer with its folder in a new version, then commit the version.
-
-        ``check`` is called with the written but uncommitted version; if it
-        raises, nothing is committed and readers keep the previous version.
-        """
+    def commit_with(self, writers: dict[str, Callable[[str], None]]) -> str:
+        """Call each writer in turn with its folder in a new version, then commit the version."""
         version = new_version()
         for name, write in writers.items():
             write(f"{self.root}/v={version}/{name}")
-        if check is not None:
-            check(version)
         record = self.spark.createDataFrame(
             [(version, ",".join(sorted(writers)), time.time_ns())], _COMMIT_SCHEMA
         )

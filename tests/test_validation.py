@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import re
 
 import pytest
 
 from isoterma import schemas
 from isoterma.operators import validation
 from isoterma.operators.validation import ModelTables, ModelViolation
+from isoterma.plans import load_jobs, validation_jobs
+from isoterma.sources.store import VersionedStore, shared_dir, source_key
 from tests.conftest import rows
 
 
@@ -83,5 +87,33 @@ def test_document_rules(spark):
 
 def test_values_over_their_limit_are_counted_in_one_scan(spark):
     df = spark.createDataFrame([("abcd", "x"), ("abcd", "xyz"), ("a", None)], "p string, q string")
-    found = validation.max_length_violations("t", df, {"p": 3, "q": 2})
+    rules = [validation.Rule("t", "max_length", (c,), limit=n) for c, n in (("p", 3), ("q", 2))]
+    found = validation.rule_violations({"t": df}, rules)
     assert {tuple(r) for r in found.collect()} == {("t", "max_length", "p", "abcd", 2), ("t", "max_length", "q", "xyz", 1)}
+
+
+def test_the_report_scans_the_readings_twice(spark, small_dir):
+    plan = validation_jobs.validate_relational_model(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[id#\w+,estacion_id#", plan)) == 2
+
+
+def test_a_strict_load_writes_nothing_when_keys_are_broken(spark, tmp_path):
+    # Made-up feed: two codes share a position, which a station key must not.
+    def row(code, time, value=20.0):
+        return (code, "0068", time, value, f"STATION {code}", "D", "M", "Z", 6.0, -75.0, "TEMPERATURA", "°C", dt.datetime(2024, 3, 2))
+
+    feed = [row("01", "03/01/2024 10:00:00 AM"), row("02", "03/01/2024 10:00:00 AM"), row("02", "03/01/2024 10:00:00 AM", None)]
+    spark.createDataFrame(feed, schemas.RAW_FEED).write.parquet(f"{tmp_path}/datos_provisionales.parquet")
+    before = set(glob.glob(f"{shared_dir(spark, 'normalize_feed')}/*/*"))
+    with pytest.raises(ModelViolation):
+        load_jobs.normalize_feed(spark, str(tmp_path), strict=True)
+    assert set(glob.glob(f"{shared_dir(spark, 'normalize_feed')}/*/*")) == before
+    counts = {r.tabla: r.filas for r in load_jobs.normalize_feed(spark, str(tmp_path)).collect()}
+    assert counts == {"departamentos": 1, "zonas": 1, "municipios": 1, "estaciones": 2, "sensores": 1, "observaciones": 2, "rechazadas": 1}
+    store = VersionedStore(spark, shared_dir(spark, "normalize_feed", source_key(str(tmp_path))))
+    assert [tuple(r) for r in store.read("violaciones").collect()] == [("estaciones", "unique", "latitud,longitud", "6.0|-75.0", 2)]
+
+
+def test_an_empty_feed_loads_as_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], schemas.RAW_FEED).write.parquet(f"{tmp_path}/datos_provisionales.parquet")
+    assert [r.filas for r in load_jobs.normalize_feed(spark, str(tmp_path)).collect()] == [0] * 7
