@@ -1,69 +1,43 @@
-"""Exactly-once ingest of feed micro-batches into a fact log.
+"""The feed as a stream of new readings, each reading once however late it comes again.
 
-A micro-batch is parsed, its rejects are quarantined and its distinct
-readings are checked against the readings already stored.  The fact log is
-partitioned by day, and a batch only reads the days it touches, so the
-check costs the size of those days, not of the whole history.  Each write
-is committed under the micro-batch id; a batch replayed after a restart
-finds its commit and writes nothing again.
+Spark keeps the readings seen so far in a RocksDB state store and saves only a
+batch's changes to it. A batch therefore costs what it holds, however many
+readings came before it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
-from isoterma import schemas
 from isoterma.operators import cleaning
-from isoterma.operators.keys import assign_dense_ids
-from isoterma.sources.store import BatchLog, ensure_checkpoint_dir
-
-FACTS_BY_DAY = StructType([*schemas.OBSERVACIONES.fields, StructField("dia", DateType(), True)])
 
-QUARANTINE = StructType(
-    [
-        *schemas.RAW_FEED.fields,
-        StructField("motivos", ArrayType(StringType()), True),
-    ]
-)
+#: Settings of streams that remember readings for good.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
+# Bits of an id for the row in its partition and for the partition.
+_ROW_BITS, _PARTITION_BITS = 29, 14
 
-@dataclass
-class FactLog:
-    """Fact readings and feed rejects written by a stream, one commit per micro-batch."""
 
-    facts: BatchLog
-    rejects: BatchLog
+def first_readings(feed: DataFrame) -> DataFrame:
+    """Distinct readings of a feed stream that no earlier row gave."""
+    return cleaning.distinct_readings(cleaning.parse_raw_feed(feed))
 
-    @classmethod
-    def at(cls, spark: SparkSession, root: str) -> FactLog:
-        return cls(BatchLog(spark, f"{root}/facts", FACTS_BY_DAY), BatchLog(spark, f"{root}/rejects", QUARANTINE))
 
-    def stored(self, days: list | None = None) -> DataFrame:
-        """Stored readings, only of ``days`` when given (partition pruning)."""
-        facts = self.facts.read()
-        return facts if days is None else facts.where(F.col("dia").isin(days))
+def rejected_rows(feed: DataFrame) -> DataFrame:
+    """Feed rows that a load rejects, with the reasons."""
+    flagged = feed.withColumn("motivos", cleaning.reject_reasons(feed))
+    return flagged.where(F.size("motivos") > 0)
 
 
-def ingest(log: FactLog, batch: DataFrame, batch_id: int) -> list:
-    """Store the new readings of one micro-batch; returns the days the batch touches.
+def batch_ids(batch_id: int) -> Column:
+    """Ids for the rows of one micro-batch, apart from those of any other, without sorting or counting them.
 
-    Rejected rows go to the quarantine with their reasons.  Readings already
-    stored, from this or any earlier batch, are dropped; the rest get ids
-    after the largest stored id.
+    They leave room for a million batches of 16,384 partitions with 536 million rows each.
     """
-    ensure_checkpoint_dir(batch.sparkSession)
-    flagged = batch.withColumn("motivos", cleaning.reject_reasons(batch))
-    log.rejects.append(batch_id, flagged.where(F.size("motivos") > 0))
-    parsed = cleaning.parse_raw_feed(batch)
-    days = [r["dia"] for r in parsed.select(F.to_date("fecha").alias("dia")).distinct().collect()]
-    if not log.facts.committed(batch_id):
-        readings = cleaning.distinct_readings(parsed).withColumn("dia", F.to_date("fecha"))
-        known = log.stored(days).select(*cleaning.FACT_KEY, "dia")
-        fresh = readings.join(known, [*cleaning.FACT_KEY, "dia"], "left_anti")
-        numbered = assign_dense_ids(fresh, cleaning.FACT_ORDER, first_id=log.facts.max_id() + 1)
-        log.facts.append(batch_id, numbered.select(*FACTS_BY_DAY.fieldNames()), id_column="id", partition_by=["dia"])
-    return days
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    partition = F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)
+    return F.lit(batch_id << (_ROW_BITS + _PARTITION_BITS)).cast("long") + partition + row
