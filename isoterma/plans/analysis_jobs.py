@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoterma.operators import analysis, outliers
-from isoterma.plans.tables import StationTables
+from isoterma.plans.tables import StationTables, newest_readings
 
-# The station whose place sets the default department and zone of the monthly trend.
-DEFAULT_TREND_STATION = "0009990015"
+# The airport's station; its place sets the default department and zone of the monthly trend.
+DEFAULT_STATION = "0009990015"
 
 
 def _locations(t: StationTables) -> DataFrame:
@@ -106,7 +106,7 @@ def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.weekday_hour_profile(t.observaciones, t.estaciones, t.municipios, t.zonas)
 
 
-def monthly_trend(spark: SparkSession, tables_dir: str, station: str = DEFAULT_TREND_STATION) -> DataFrame:
+def monthly_trend(spark: SparkSession, tables_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
     """Monthly trend of the zone and department of ``station``'s municipality, 2024."""
     t = StationTables(spark, tables_dir)
     locations = _locations(t)
@@ -121,15 +121,15 @@ def monthly_trend_all_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.monthly_trend_all_zones(t.observaciones, _locations(t))
 
 
-def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The airport station's five newest readings."""
-    return analysis.latest_readings(StationTables(spark, tables_dir).observaciones)
+def latest_readings(spark: SparkSession, tables_dir: str, station: str = DEFAULT_STATION, n: int = 5) -> DataFrame:
+    """A station's newest readings, by default the airport's."""
+    return analysis.latest_readings(newest_readings(spark, tables_dir, station, n), station, n)
 
 
-def latest_readings_named(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The airport station's five newest readings with its name."""
-    t = StationTables(spark, tables_dir)
-    return analysis.latest_readings_named(t.observaciones, t.estaciones)
+def latest_readings_named(spark: SparkSession, tables_dir: str, station: str = DEFAULT_STATION, n: int = 5) -> DataFrame:
+    """A station's newest readings with its name."""
+    stations = StationTables(spark, tables_dir).estaciones
+    return analysis.latest_readings_named(newest_readings(spark, tables_dir, station, n), stations, station, n)
 
 
 def period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,24 +7,22 @@ previous one for every reader.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from isoterma import schemas
+from isoterma.functions.time import instant_to_utc_wall_clock, month_start
 from isoterma.operators import documents
 from isoterma.operators.validation import ModelTables, ModelViolation
-from isoterma.plans.tables import StationTables
+from isoterma.plans import load_jobs
+from isoterma.plans.tables import StationTables, timeseries_collection
 from isoterma.sources.files import export_json_lines, read_json_lines
-from isoterma.sources.store import VersionedStore, shared_dir, source_key
-from isoterma.sources.timeseries import write_timeseries_table
-
-# Readings collection as written by the migration: the month column partitions it.
-MEDICIONES_LAID_OUT = StructType([*schemas.MEDICIONES.fields, StructField("mes", DateType(), True)])
-OBSERVACIONES_LAID_OUT = StructType([*schemas.OBSERVACIONES.fields, StructField("mes", DateType(), True)])
-
+from isoterma.sources.monthly import MONTH, MonthlyTable
+from isoterma.sources.store import VersionedStore, files_state, shared_dir, source_key
+from isoterma.sources.tables import table_path
 
 VALID_FIELDS = ["codigo", "estacion_codigo", "sensor_codigo", "valor", "unidad_medida", "fecha"]
 
@@ -144,30 +142,78 @@ def validate_document_collections(spark: SparkSession, tables_dir: str, strict:
     return found
 
 
+MODEL_TABLES = ["departamentos", "zonas", "municipios", "estaciones", "sensores", "observaciones"]
+
+
+class DocumentCollections:
+    """The stored collections of one table folder; readings are kept by month in UTC.
+
+    A commit names the version of the readings that belongs to it, so readers
+    see all six collections change together.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.store = _store(spark, "document_collections", tables_dir)
+        self.readings = MonthlyTable(spark, f"{self.store.root}/mediciones", schemas.MEDICIONES)
+
+    def current(self) -> Row | None:
+        return self.store.read("estado").first() if self.store.has() else None
+
+    def read_readings(self) -> DataFrame:
+        return self.readings.read(version=self.current()["mediciones"]).select(*schemas.MEDICIONES.fieldNames())
+
+    def write(self, model: ModelTables, state: str) -> None:
+        """Migrate a model and commit all its collections with the violations found in the written files.
+
+        Only months whose readings have changed are written.
+        """
+        collections = migrate_model(model)
+        month = month_start(instant_to_utc_wall_clock("fecha"))
+        self.readings.update(collections.pop("mediciones").withColumn(MONTH, month), ["estacion_id", "fecha"])
+        version = self.readings.latest()["version"]
+
+        def write_violations(path: str) -> None:
+            written = {name: self.spark.read.parquet(f"{path.rsplit('/', 1)[0]}/{name}") for name in collections}
+            written["mediciones"] = self.readings.read(version=version).drop(MONTH)
+            collection_violations(written).write.mode("errorifexists").parquet(path)
+
+        writers = {name: (lambda path, df=df: df.write.mode("errorifexists").parquet(path)) for name, df in collections.items()}
+        done = self.spark.createDataFrame([(state, version)], "estado string, mediciones string")
+        writers |= {"violaciones": write_violations, "estado": lambda path: done.write.mode("errorifexists").parquet(path)}
+        self.store.commit_with(writers)
+
+
 def migrate_to_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole migration into six collections, the readings laid out by month.
 
-    Violations found in the written files are stored beside them; every
-    collection is replaced together by one commit.
+    Violations are stored beside the collections. While the tables' files stay as
+    they are, running again writes nothing.
     """
-    collections = migrate_model(_model(spark, tables_dir))
-    readings = collections.pop("mediciones")
-    writers = {
-        name: (lambda path, df=df: df.write.mode("errorifexists").parquet(path)) for name, df in collections.items()
-    }
-    writers["mediciones"] = lambda path: write_timeseries_table(readings, path, time_col="fecha", key_col="estacion_id")
+    collections = DocumentCollections(spark, tables_dir)
+    state = files_state(spark, *[table_path(tables_dir, name) for name in MODEL_TABLES])
+    current = collections.current()
+    if current is None or current["estado"] != state:
+        collections.write(_model(spark, tables_dir), state)
+    return collections.read_readings()
 
-    def write_violations(path: str) -> None:
-        folder = path.rsplit("/", 1)[0]
-        written = {name: spark.read.parquet(f"{folder}/{name}") for name in collections}
-        written["mediciones"] = spark.read.schema(MEDICIONES_LAID_OUT).parquet(f"{folder}/mediciones").drop("mes")
-        collection_violations(written).write.mode("errorifexists").parquet(path)
 
-    writers["violaciones"] = write_violations
-    store = _store(spark, "migrate_to_documents", tables_dir)
-    version = store.commit_with(writers)
-    laid_out = spark.read.schema(MEDICIONES_LAID_OUT).parquet(store.path("mediciones", version))
-    return laid_out.select(*schemas.MEDICIONES.fieldNames())
+def refresh_document_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the migrated collections up to date with the feed: its new readings and its new stations.
+
+    Readings are merged as in ``merge_feed_into_facts`` and stations as in
+    ``upsert_station_catalogue``. A reading whose station was in no catalogue
+    gets its reference once the feed has brought the station in.
+    """
+    collections = DocumentCollections(spark, tables_dir)
+    if collections.current() is None:
+        migrate_to_documents(spark, tables_dir)
+    state = files_state(spark, *[table_path(tables_dir, name) for name in [*MODEL_TABLES, "datos_provisionales"]])
+    if collections.current()["estado"] != state:
+        facts = load_jobs.merge_feed_into_facts(spark, tables_dir)
+        stations = load_jobs.upsert_station_catalogue(spark, tables_dir).select(*schemas.ESTACIONES.fieldNames())
+        collections.write(replace(_model(spark, tables_dir), observaciones=facts, estaciones=stations), state)
+    return collections.read_readings()
 
 
 def export_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,11 +226,17 @@ def export_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_timeseries_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all readings partitioned by month, ordered by station and time, and read them back."""
-    t = StationTables(spark, tables_dir)
-    store = _store(spark, "write_timeseries_collection", tables_dir)
-    version = store.commit_with({"mediciones": lambda path: write_timeseries_table(t.observaciones, path)})
-    return spark.read.schema(OBSERVACIONES_LAID_OUT).parquet(store.path("mediciones", version))
+    """Store all readings by month, ordered by station and time, and read them back.
+
+    Only months that have changed since the last run are written.
+    """
+    readings = timeseries_collection(spark, tables_dir)
+    state = files_state(spark, table_path(tables_dir, "observaciones"))
+    latest = readings.latest()
+    if latest is None or latest["covers"] != state:
+        obs = StationTables(spark, tables_dir).observaciones
+        readings.update(obs.withColumn(MONTH, month_start("fecha")), ["estacion_id", "fecha"], covers=state)
+    return readings.read()
 
 
 def reconcile_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,3 +244,12 @@ def reconcile_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = StationTables(spark, tables_dir)
     migrated = migrate_to_documents(spark, tables_dir)
     return documents.reconcile_migration(t.observaciones, migrated)
+
+
+# Reference SQL (DuckDB): the migration of the tables as the feed leaves them.
+
+REFRESH_DOCUMENT_COLLECTIONS_SQL = f"""
+WITH observaciones AS ({load_jobs.MERGE_FEED_INTO_FACTS_SQL}),
+estaciones AS (SELECT id, nombre, municipio_id, latitud, longitud FROM ({load_jobs.UPSERT_STATION_CATALOGUE_SQL}))
+SELECT * FROM ({documents.MIGRATE_TO_DOCUMENTS_SQL})
+"""

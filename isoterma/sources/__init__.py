@@ -9,12 +9,13 @@ from isoterma.sources.files import (
     read_raw_feed,
     register_view,
 )
+from isoterma.sources.monthly import MonthlyTable
 from isoterma.sources.store import BatchLog, VersionedStore, shared_dir
 from isoterma.sources.tables import read_table, table_path
-from isoterma.sources.timeseries import write_timeseries_table
 
 __all__ = [
     "BatchLog",
+    "MonthlyTable",
     "VersionedStore",
     "export_csv",
     "export_json_lines",
@@ -26,5 +27,4 @@ __all__ = [
     "register_view",
     "shared_dir",
     "table_path",
-    "write_timeseries_table",
 ]

@@ -12,7 +12,7 @@ import time
 from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, MapType, StringType, StructField, StructType
 
@@ -26,6 +26,7 @@ _LOG = StructType(
     [
         StructField("version", StringType(), False),
         StructField("months", MapType(StringType(), StringType()), False),
+        StructField("digests", MapType(StringType(), StringType()), False),
         StructField("covers", StringType(), True),
         StructField("committed_at", LongType(), False),
     ]
@@ -63,10 +64,10 @@ class MonthlyTable:
         names = [p.split("=", 1)[1] for p in latest["months"]] if latest else []
         return sorted((dt.date.fromisoformat(n) for n in names if n[:1].isdigit()), reverse=True)
 
-    def read(self, months: Iterable[dt.date | None] | None = None) -> DataFrame:
-        """Current rows with their month; only those of ``months``, if given."""
-        latest = self.latest()
-        held = latest["months"] if latest else {}
+    def read(self, months: Iterable[dt.date | None] | None = None, version: str | None = None) -> DataFrame:
+        """Rows with their month, of the current version or a given one; only those of ``months``, if given."""
+        record = self.latest() if version is None else self.versions().where(F.col("version") == version).first()
+        held = record["months"] if record else {}
         wanted = held if months is None else {_partition(m) for m in months} & set(held)
         columns = [*self.schema.fields, StructField(MONTH, DateType(), True)]
         if not wanted:
@@ -82,19 +83,50 @@ class MonthlyTable:
         partitioning spreads a large month over many tasks; each file holds a run
         of rows in ``order``.
         """
+        self._commit(rows, order, None if months is None else {_partition(m) for m in months}, {}, covers)
+
+    def update(self, rows: DataFrame, order: list[str], covers: str | None = None) -> None:
+        """Make ``rows`` the whole table, writing only the months that differ from the stored ones.
+
+        Months are compared by their number of rows and a sum of row hashes, kept with each version.
+        """
+        digest = F.concat_ws("_", F.count(F.lit(1)), F.sum(F.xxhash64(*self.schema.fieldNames()).cast("decimal(38,0)")))
+        found = {_partition(r[MONTH]): r["digest"] for r in rows.groupBy(MONTH).agg(digest.alias("digest")).collect()}
+        latest = self.latest()
+        known = latest["digests"] if latest else {}
+        gone = set(latest["months"]) - set(found) if latest else set()
+        changed = {p for p, d in found.items() if known.get(p) != d}
+        name = F.concat(F.lit(f"{MONTH}="), F.coalesce(F.col(MONTH).cast("string"), F.lit(_partition(None).split("=")[1])))
+        self._commit(rows.where(name.isin(sorted(changed))), order, changed | gone, {p: found[p] for p in changed}, covers)
+
+    def _commit(self, rows: DataFrame, order: list[str], replaced: set[str] | None, digests: dict[str, str], covers: str | None) -> None:
         latest, version = self.latest(), new_version()
-        folder = f"{self.root}/{_VERSION}={version}"
-        columns = [MONTH, *order]
-        laid_out = rows.select(*self.schema.fieldNames(), MONTH).repartitionByRange(*columns).sortWithinPartitions(*columns)
-        laid_out.write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
-        files, path = self._files(folder)
-        written = {s.getPath().getName() for s in files.listStatus(path) if s.isDirectory()}
-        self._made |= {(version, p) for p in written}
-        replaced = None if months is None else {_partition(m) for m in months}
-        kept = {p: v for p, v in latest["months"].items() if p not in replaced} if latest and replaced is not None else {}
-        record = (version, kept | dict.fromkeys(written, version), covers, time.time_ns())
+        columns, written = [MONTH, *order], set()
+        if replaced is None or replaced:
+            folder = f"{self.root}/{_VERSION}={version}"
+            laid_out = rows.select(*self.schema.fieldNames(), MONTH).repartitionByRange(*columns).sortWithinPartitions(*columns)
+            laid_out.write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
+            files, path = self._files(folder)
+            written = {s.getPath().getName() for s in files.listStatus(path) if s.isDirectory()}
+            self._made |= {(version, p) for p in written}
+
+        def others(name: str) -> dict[str, str]:
+            return {p: v for p, v in latest[name].items() if p not in replaced} if latest and replaced is not None else {}
+
+        record = (version, others("months") | dict.fromkeys(written, version), others("digests") | digests, covers, time.time_ns())
         self.spark.createDataFrame([record], _LOG).coalesce(1).write.mode("append").json(f"{self.root}/_versions")
 
+    def newest(self, condition: Column, n: int) -> DataFrame:
+        """Rows of as many of the newest months as hold ``n`` rows that meet a condition.
+
+        It looks at the newest month first, and each time at as many more as before.
+        """
+        months, found, seen = self.months(), 0, 0
+        while found < n and seen < len(months):
+            more = months[seen : 2 * seen + 1]
+            found, seen = found + self.read(more).where(condition).limit(n).count(), seen + len(more)
+        return self.read(months[:seen] if found >= n else None).where(condition)
+
     def remove_superseded(self) -> None:
         """Delete the months that this object wrote and that the current version no longer uses.
 
