@@ -31,11 +31,11 @@ def published_in(feed: DataFrame, month: dt.date) -> DataFrame:
     return feed.where((F.col("fechacargue") >= F.lit(start)) & (F.col("fechacargue") < F.lit(end)))
 
 
-def row_counts(download: DataFrame) -> tuple[int, int]:
-    """Rows of a download, and how many of them a load rejects."""
-    judged = download.select(F.size(cleaning.reject_reasons(download)).alias("reasons"))
-    counts = judged.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("reasons") > 0).alias("rejected")).first()
-    return counts["all"], counts["rejected"]
+def download_sizes(feed: DataFrame) -> dict[dt.date, tuple[int, int]]:
+    """Per month of publication, the feed's rows and how many of them a load rejects."""
+    judged = feed.select(month_start(instant_to_utc_wall_clock("fechacargue")).alias(MONTH), F.size(cleaning.reject_reasons(feed)).alias("reasons"))
+    sizes = judged.groupBy(MONTH).agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("reasons") > 0).alias("rejected"))
+    return {r[MONTH]: (r["all"], r["rejected"]) for r in sizes.collect()}
 
 
 def added_readings(facts: MonthlyTable, download: DataFrame, first_id: int) -> DataFrame:
@@ -64,13 +64,10 @@ def backfill_monthly_downloads(spark: SparkSession, tables_dir: str) -> DataFram
         facts.replace(base, order, covers=json.dumps({"total": size["n"], "last_id": size["last"] or 0}))
     audit = json.loads(facts.latest()["covers"])
     total, last_id = audit["total"], audit["last_id"]
-    published = feed.select(month_start(instant_to_utc_wall_clock("fechacargue")).alias(MONTH)).distinct()
-    for month in sorted(r[MONTH] for r in published.collect()):
+    for month, (rows, rejected) in sorted(download_sizes(feed).items()):
         if month.isoformat() <= audit.get("download", ""):
             continue
-        download = published_in(feed, month)
-        rows, rejected = row_counts(download)
-        added = added_readings(facts, download, last_id + 1)
+        added = added_readings(facts, published_in(feed, month), last_id + 1)
         changed = {r[MONTH]: r["count"] for r in added.groupBy(MONTH).count().collect()}
         new = sum(changed.values())
         total, last_id = total + new, last_id + new
