@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -27,7 +28,9 @@ from pyspark.sql.types import StringType, StructType
 from isoterma.llm.words import text_bytes
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
+#: Words that the tokenizer encodes in one call.
+CALL_WORDS = 1000
 
 
 class Block(NamedTuple):
@@ -105,6 +108,13 @@ def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*values, *lists], names=["block", "numbers", "lengths", "ids", "doc_ids", "counts"])
 
 
+def _ids_of(ids: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> tuple[bytes, bytes]:
+    """Packed lengths and ids of some words, whose ids stand one after another in ``ids``."""
+    ends, sizes = np.cumsum(lengths, dtype=np.int64), lengths[words].astype(np.int64)
+    shift = np.repeat(ends[words] - sizes - (np.cumsum(sizes) - sizes), sizes)
+    return _pack(lengths[words]), _pack(ids[np.arange(len(shift)) + shift])
+
+
 def _encode_words(tokenizer_file: str):
     """Encode one part of the word table: each distinct word once, for all blocks that have it."""
 
@@ -118,12 +128,13 @@ def _encode_words(tokenizer_file: str):
         lists = [pa.decompress(w, n, codec="zstd", asbytes=True).split(b"\n") for w, n in zip(table["words"].to_pylist(), table["size"].to_pylist(), strict=True)]
         places: dict[bytes, int] = defaultdict(count().__next__)
         wanted = [np.fromiter(map(places.__getitem__, words), np.int64, len(words)) for words in lists]
-        distinct, ids = list(places), []
-        for first in range(0, len(distinct), 10_000):
-            found = tokenizer.encode_batch_fast([w.decode() for w in distinct[first : first + 10_000]], add_special_tokens=False)
-            ids += [np.array(x.ids, np.uint32) for x in found]
-        lengths = np.array([len(x) for x in ids], np.uint32)
-        packed = [(_pack(lengths[w]), _pack(np.concatenate([ids[i] for i in w]))) for w in wanted]
+        distinct, ids, lengths = list(places), array("I"), array("I")
+        del lists, places
+        for first in range(0, len(distinct), CALL_WORDS):
+            for found in tokenizer.encode_batch_fast([w.decode() for w in distinct[first : first + CALL_WORDS]], add_special_tokens=False):
+                ids.extend(found.ids)
+                lengths.append(len(found.ids))
+        packed = [_ids_of(np.frombuffer(ids, np.uint32), np.frombuffer(lengths, np.uint32), w) for w in wanted]
         empty = pa.nulls(len(table), pa.list_(pa.int64()))
         return pa.table([table["block"], table["numbers"], pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary()), empty, empty], names=["block", "numbers", "lengths", "ids", "doc_ids", "counts"])
 
