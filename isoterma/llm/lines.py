@@ -117,9 +117,9 @@ def _segments(size: Column, number: int) -> tuple[Column, Column]:
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of keys of ``lines(key, line)`` whose different lines are within ``EDITS`` edits.
+    """Pairs ``(a, b)`` of keys of ``lines(key, line)`` whose different lines are within ``EDITS`` edits, ``a < b``.
 
-    A key stands for one line and may occur in many rows.
+    Lines with different digits are different lines, as in logs, tables and lists. A key stands for one line and may occur in many rows.
     """
     size = F.length("line")
 
@@ -155,31 +155,45 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
     pairs = pairs.join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
-    return pairs.where(within_edits(F.col("line_a"), F.col("line_b"))).select("a", "b")
+    same_digits = F.regexp_replace("line_a", "[^0-9]", "") == F.regexp_replace("line_b", "[^0-9]", "")
+    return pairs.where(same_digits & within_edits(F.col("line_a"), F.col("line_b"))).select("a", "b")
+
+
+def leaving_lines(pairs: DataFrame) -> DataFrame:
+    """``(key)`` of the lines to drop, so that each has a similar line that stays and no two that stay are similar.
+
+    Takes pairs ``a < b`` of similar lines. The smaller key of a pair is preferred; keys are hashes, so the order is
+    random, and few rounds decide all lines. In each, a line without a better undecided neighbour stays, and its
+    neighbours go.
+    """
+    undecided, gone = pairs, None
+    while not undecided.isEmpty():
+        worse = undecided.select(F.col("b").alias("a")).distinct()
+        leaving = saved(undecided.join(worse, "a", "left_anti").select(F.col("b").alias("key")).distinct())
+        gone = leaving if gone is None else gone.unionByName(leaving)
+        left = undecided.join(leaving.withColumnRenamed("key", "a"), "a", "left_anti")
+        undecided = saved(left.join(leaving.withColumnRenamed("key", "b"), "b", "left_anti").select("a", "b"))
+    return pairs.select(F.col("a").alias("key")).limit(0) if gone is None else gone
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """For every document, the lines that an earlier document or line has already.
+    """For every document, the lines that stay elsewhere, in the same words or with small edits.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``,
     ``text_hash``, ``n_lines`` and ``repeated``, the places (from 0) of the repeated lines in
     order. Documents are ordered by id, those without one last. A line stays in the first
-    document that has it, there in its first place, unless a similar line stands in an earlier
-    document; of similar lines that first occur in the same document, one stays. Lines under
-    ``LEAST_CHARS`` characters are similar to equal ones only, and blank lines always stay. Null texts have no lines. Rows that repeat an id
-    count as one document.
+    document that has it, there in its first place, unless it leaves for a similar line. A
+    line only leaves for one that stays. Lines under ``LEAST_CHARS`` characters are similar to
+    equal ones only, and blank lines always stay. Null texts have no lines. Rows that repeat an
+    id count as one document.
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
     rows = docs.select(order.alias("id"), F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
     placed = rows.select("id", "text_hash", F.posexplode("lines").alias("place", "line")).where(F.col("line").rlike(r"\S"))
     placed = placed.withColumn("key", F.xxhash64("line"))
     distinct = saved(placed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")))
-    firsts = distinct.select("key", "first")
     pairs = saved(similar_lines(placed.select("key", "line").where(F.length("line") >= LEAST_CHARS)))
-    pairs = pairs.join(firsts.select(F.col("key").alias("a"), F.col("first").alias("first_a")), "a")
-    pairs = pairs.join(firsts.select(F.col("key").alias("b"), F.col("first").alias("first_b")), "b")
-    later = F.when(F.struct("first_a", "a") > F.struct("first_b", "b"), F.col("a")).otherwise(F.col("b"))
-    gone = pairs.select(later.alias("key")).distinct().withColumn("stays_in", F.lit(None).cast("long"))
+    gone = leaving_lines(pairs).withColumn("stays_in", F.lit(None).cast("long"))
     several = distinct.where("n > 1").select("key", F.col("first").alias("stays_in"))
     known = several.unionByName(gone).groupBy("key").agg(F.min("stays_in").alias("stays_in"), F.count("stays_in").alias("x"), F.count("*").alias("y"))
     known = known.select("key", F.when(F.col("x") == F.col("y"), F.col("stays_in")).alias("stays_in"))
@@ -201,12 +215,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     All columns stay; ``n_chars`` is brought up to date where there is one.
     """
-    found = repeated_lines(docs).where(F.size("repeated") > 0).select("doc_id", "text_hash", "repeated", "n_lines").distinct()
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("repeated").alias("_repeated"), F.col("n_lines").alias("_lines"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    joined = docs.join(found, same, "left").where("_repeated is null or size(_repeated) < _lines")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_repeated", i)), "\n")
-    shortened = joined.withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(left))
+    found = repeated_lines(docs).where(F.size("repeated") > 0).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    joined = rows.join(found, rows["id"].eqNullSafe(found["doc_id"]) & (rows["hash"] == found["text_hash"]), "left")
+    joined = joined.where("repeated is null or size(repeated) < n_lines")
+    staying = F.array_except(F.sequence(F.lit(0), F.col("n_lines").cast("int") - 1), "repeated")
+    left = _once(F.split("row.text", "\n"), lambda lines: F.array_join(F.transform(staying, lambda i: F.get(lines, i)), "\n"))
+    row = F.col("row").withField("text", F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(left))
+    shortened = joined.select(row.alias("row")).select("row.*")
     if "n_chars" in docs.columns:
         shortened = shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return shortened.select(docs.columns)
