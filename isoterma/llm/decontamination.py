@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from isoterma.llm.words import NON_WORD, sequences, text_bytes, words_by_row
 
 SEED_WORDS = 3
-#: A seed is rare if chance makes it at fewer than this share of word positions, or hardly once in a small corpus.
+#: A seed is rare if chance makes it at fewer than this share of word positions.
 RARE = 1e-8
-#: Each item keeps so many of its rarest seeds in any case.
+#: Each item keeps the rarer half of its seeds in any case, and so many at least.
 LEAST_SEEDS = 8
 #: Characters of benchmark text in a block.
 BLOCK_CHARS = 16_000_000
@@ -33,18 +33,20 @@ BLOCK_CHARS = 16_000_000
 LEAST_SCORE = 0.5
 #: Words that the alignment must score in any case; shorter items must occur whole.
 LEAST_WORDS = 8
-#: Items that chance makes more often than this in the whole corpus are not looked for.
+#: Items that chance makes more often than this in the whole corpus must occur whole, and are marked.
 BY_CHANCE = 0.01
+#: Items of fewer words are reported, but documents are not dropped for them.
+DROP_WORDS = 5
 
 _FILTER_BITS = 22
 
 
 class Benchmark(NamedTuple):
-    """A block of items: their ids and words, which of them chance can make, and where each seed of the others occurs."""
+    """A block of items: their ids and words, which of them chance can make, and where each seed occurs."""
 
     ids: list[int]
     words: list[np.ndarray]
-    by_chance: list[int]
+    by_chance: list[bool]
     seeds: np.ndarray
     items: np.ndarray
     places: np.ndarray
@@ -98,19 +100,19 @@ def _load(items: DataFrame, texts: DataFrame) -> Benchmark:
     known = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
     # A word that only the benchmark has counts as rare, not as impossible.
     found, total = _word_shares(texts, known) if len(known) else (np.zeros(0), 1)
-    shares, rare = np.log(np.maximum(found, 1e-9)), np.log(max(RARE, 0.01 / total))
-    seeds, item_numbers, places, by_chance = [], [], [], []
+    shares, rare = np.log(np.maximum(found, 1e-9)), np.log(RARE)
+    by_chance = [len(w) > 0 and bool(shares[np.searchsorted(known, w)].sum() > np.log(BY_CHANCE / total)) for w in words]
+    seeds, item_numbers, places = [], [], []
     for i, item in enumerate(words):
         size = min(SEED_WORDS, len(item))
         grams = sequences(item, size) if size else item
         if not len(grams):
             continue
-        if shares[np.searchsorted(known, item)].sum() > np.log(BY_CHANCE / total):
-            by_chance.append(i)
-            continue
         chance = np.convolve(shares[np.searchsorted(known, item)], np.ones(size), "valid")
-        least = np.sort(chance)[min(LEAST_SEEDS, len(chance)) - 1]
-        at = np.flatnonzero(chance <= max(rare, least))
+        least = np.sort(chance)[min(max(LEAST_SEEDS, len(chance) // 2), len(chance)) - 1]
+        # An item that must occur whole needs one seed.
+        whole = by_chance[i] or len(item) <= LEAST_WORDS
+        at = np.array([chance.argmin()]) if whole else np.flatnonzero(chance <= max(rare, least))
         seeds.append(grams[at])
         item_numbers.append(np.full(len(at), i))
         places.append(at)
@@ -174,6 +176,12 @@ def find_leaks(column: pa.Array, benchmark: Benchmark) -> Iterator[Leak]:
         for (row, item), begins in hits.items():
             words, size = benchmark.words[item], len(benchmark.words[item])
             begins, best = sorted(set(begins)), (0, 0, 0)
+            if benchmark.by_chance[item] or size <= LEAST_WORDS:
+                inside = (b for b in begins if bounds[row] <= b <= bounds[row + 1] - size)
+                begin = next((b for b in inside if np.array_equal(hashes[b : b + size], words)), None)
+                if begin is not None:
+                    yield Leak(lo + row, item, 1.0, begin - int(bounds[row]), begin + size - int(bounds[row]))
+                continue
             slack, start = size // 2 + 1, 0
             for i in range(1, len(begins) + 1):
                 if i == len(begins) or begins[i] - begins[i - 1] > size:
@@ -183,7 +191,7 @@ def find_leaks(column: pa.Array, benchmark: Benchmark) -> Iterator[Leak]:
                     if score > best[0]:
                         best = (score, lowest + a, lowest + b)
                     start = i
-            if best[0] >= max(LEAST_SCORE * size, min(LEAST_WORDS, size)):
+            if best[0] >= max(LEAST_SCORE * size, LEAST_WORDS):
                 yield Leak(lo + row, item, best[0] / size, best[1] - int(bounds[row]), best[2] - int(bounds[row]))
 
 
@@ -192,8 +200,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Takes ``docs(doc_id, text)`` and ``benchmark(item_id, text)``. Returns ``doc_id``,
     ``item_id``, ``score`` (aligned words less mismatches and gaps, as a share of the item),
-    and ``first_word`` and ``last_word`` (exclusive) of the passage. A document has one row
-    per item. Null and empty texts match nothing, nor do the items of ``items_by_chance``.
+    ``first_word`` and ``last_word`` (exclusive) of the passage, and ``by_chance``, whether a
+    corpus of this size probably has the item's words in this order by chance. Such items, and
+    those of up to ``LEAST_WORDS`` words, must occur whole. A document has one row per item.
+    Null and empty texts match nothing.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     results = []
@@ -204,33 +214,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 found = list(find_leaks(batch["text"], block.value))
                 columns = [batch["doc_id"].take(pa.array([x.row for x in found], pa.int64())), pa.array([block.value.ids[x.item] for x in found], pa.int64())]
                 columns += [pa.array([x[k] for x in found], kind) for k, kind in ((2, pa.float64()), (3, pa.int64()), (4, pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "score", "first_word", "last_word"])
+                columns.append(pa.array([block.value.by_chance[x.item] for x in found], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "score", "first_word", "last_word", "by_chance"])
 
-        results.append(texts.mapInArrow(run, "doc_id long, item_id long, score double, first_word long, last_word long"))
+        results.append(texts.mapInArrow(run, "doc_id long, item_id long, score double, first_word long, last_word long, by_chance boolean"))
     result = results[0]
     for more in results[1:]:
         result = result.unionByName(more)
     return result
 
 
-def items_by_chance(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``item_id`` and ``n_words`` of the benchmark items too short and common to tell from chance.
-
-    Documents that have their words are not counted as contaminated.
-    """
-    blocks = [b.value for b in benchmark_blocks(benchmark, docs)]
-    return docs.sparkSession.createDataFrame([(b.ids[i], len(b.words[i])) for b in blocks for i in b.by_chance], "item_id long, n_words int")
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; all columns stay."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = DROP_WORDS) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark item of ``least_words`` words; all columns stay."""
     clean = docs
     for block in benchmark_blocks(benchmark, docs):
 
         def run(batches: Iterator[pa.RecordBatch], block: Broadcast = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, dtype=bool)
-                keep[[x.row for x in find_leaks(batch["text"], block.value)]] = False
+                found = find_leaks(batch["text"], block.value)
+                keep[[x.row for x in found if len(block.value.words[x.item]) >= least_words]] = False
                 yield batch.filter(pa.array(keep))
 
         clean = clean.mapInArrow(run, docs.schema)
