@@ -70,7 +70,7 @@ class Node(NamedTuple):
     parent: int
 
 
-def _other(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
+def _other(tag: str, attributes: str, inside_article: bool, inside_marked: bool) -> tuple[bool, bool]:
     """Whether an element says that it holds no article text, and whether it does so for certain."""
     if tag in OTHER_TAGS or tag == "header" and not inside_article:
         return True, True
@@ -79,7 +79,8 @@ def _other(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]
     names = _STATES.sub(" ", " ".join("".join(m) for m in _NAMES.findall(attributes)))
     words = {w.lower() for w in _WORD.findall(names)}
     comments = not words.isdisjoint(COMMENT_WORDS)
-    return comments or tag != "article" and not words.isdisjoint(OTHER_WORDS), comments
+    # An article's own parts may be named like menus or notices; only comments are told from it by name.
+    return comments or tag != "article" and not inside_marked and not words.isdisjoint(OTHER_WORDS), comments
 
 
 def text_nodes(html: str, kept: frozenset[int] = frozenset()) -> list[Node]:
@@ -152,7 +153,8 @@ def text_nodes(html: str, kept: frozenset[int] = frozenset()) -> list[Node]:
                 break
             if stack[i][0] in _CONTAINERS or ends == {"p"} and stack[i][0] in BLOCK_TAGS:
                 break
-        other, sure = _other(name, tag[3], any(t in ("article", "main") for t, *_ in stack))
+        inside_marked = any(t == "article" for t, *_ in stack)
+        other, sure = _other(name, tag[3], inside_marked or any(t == "main" for t, *_ in stack), inside_marked)
         opened += 1
         other = other and opened not in kept
         if other and sure:
@@ -174,7 +176,7 @@ def path_ratios(nodes: list[Node]) -> np.ndarray:
     count = Counter(n.path for n in nodes)
     length, marks = Counter(), Counter()
     for n in nodes:
-        length[n.path] += max(0, len(n.text) - n.linked)
+        length[n.path] += len(n.text) if "article" in n.path else max(0, len(n.text) - n.linked)
         marks[n.path] += len(_PUNCTUATION.findall(n.text))
     kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     weight = np.convolve(np.ones(len(nodes)), kernel, "full")[2:-2]
@@ -191,7 +193,7 @@ def main_text(html: str) -> str:
     if not nodes:
         return ""
     ratios = path_ratios(nodes)
-    chosen = [nodes[i] for i in np.flatnonzero(ratios >= THRESHOLD * ratios.std()) if 2 * nodes[i].linked <= len(nodes[i].text)]
+    chosen = [nodes[i] for i in np.flatnonzero(ratios >= THRESHOLD * ratios.std()) if "article" in nodes[i].path or 2 * nodes[i].linked <= len(nodes[i].text)]
     if not chosen:
         return ""
     marked = [n for n in chosen if "article" in n.path]

@@ -78,6 +78,34 @@ def test_lines_within_two_edits_repeat(spark):
     assert [r[0] for r in pairs.select(lines.within_edits(F.col("a"), F.col("b"))).collect()] == [True, True, False, True]
 
 
+def test_lines_only_leave_for_lines_that_stay(spark):
+    pick = random.Random(4)
+    line = "the weather station on the hill was read at noon"
+    texts = {line}
+    for _ in range(60):
+        old = list(pick.choice(sorted(texts)))
+        old[pick.randrange(len(old))] = pick.choice("abcdef")
+        texts.add("".join(old))
+    numbered = [f"{i} | Temperature of the station was noted" for i in range(1000, 1200)]
+    docs = [(1, "\n".join(sorted(texts)[::2])), (2, "\n".join(sorted(texts)[1::2])), (3, "\n".join(numbered[:100])), (4, "\n".join(numbered[100:]))]
+    columns = [(*d, "x", "y") for d in docs]
+    left = lines.drop_repeated_lines(spark.createDataFrame(columns, "doc_id long, text string, id string, repeated string")).collect()
+    assert {r.doc_id: r.text for r in left if r.doc_id > 2} == dict(docs[2:])
+    kept = [k for r in left if r.doc_id <= 2 for k in r.text.split("\n")]
+    assert 0 < len(kept) < len(texts)
+
+    def near(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1] <= 2
+
+    assert all(any(near(t, k) for k in kept) for t in texts)
+    assert not any(near(a, b) for a in kept for b in kept if a < b)
+
+
 def test_short_lines_repeat_exactly(spark):
     docs = [(1, "All rights reserved.\n\nOne"), (2, "Two\n\nAll rights reserved.\n \nTwo"), (3, "All rights reserved!\n \nTen")]
     found = {r.doc_id: r.repeated for r in lines.repeated_lines(frame(spark, docs)).collect()}
@@ -129,9 +157,21 @@ def test_short_benchmark_items_must_occur_whole(spark):
     texts = ["Tell me, what is the matter?", f"Quiz: {question} Paris.", "In France we ate well.", "What is the capital of Spain?"]
     docs = frame(spark, [*((i, t) for i, t in enumerate(texts)), *((10 + i, " ".join(words(50, 80 + i))) for i in range(5))])
     benchmark = spark.createDataFrame([(7, question), (8, "France")], "item_id long, text string")
-    assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()] == [(1, 7)]
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.by_chance) for r in found) == [(1, 7, False), (1, 8, True), (2, 8, True)]
     assert decontamination.drop_contaminated(docs, benchmark).count() == 8
-    assert [tuple(r) for r in decontamination.items_by_chance(docs, benchmark).collect()] == [(8, 1)]
+    assert decontamination.drop_contaminated(docs, benchmark, least_words=1).count() == 7
+
+
+def test_a_leak_is_found_whatever_the_corpus_size(spark):
+    item = "it is one of the most of all in the end"
+    few = [(1, f"So {item}, they say.")]
+    many = few + [(10 + i, " ".join(random.Random(i).choices(item.split(), k=2000))) for i in range(40)]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    for docs in (few, many):
+        found = {r.doc_id: r.by_chance for r in decontamination.contaminated(frame(spark, docs), benchmark).collect()}
+        assert 1 in found
+        assert 1 not in {r.doc_id for r in decontamination.drop_contaminated(frame(spark, docs), benchmark).collect()}
 
 
 def test_languages_of_unseen_texts(spark):
@@ -210,6 +250,15 @@ def test_article_keeps_all_its_blocks():
     assert unmarked == found
 
 
+def test_article_keeps_parts_with_misleading_names():
+    named = "".join(f"<p {n}>Part {n.split('=')[1]} of the article, which is long enough, has commas, and ends here.</p>" for n in (
+        "class=byline", "class=legal", "class=related-work", "class=social-history", "id=market-share"))
+    found = extraction.main_text(f"<body><nav>Home</nav><article><h1>Title</h1>{named}</article></body>")
+    assert found.count("Part ") == 5
+    linked = "".join(f"<p><a href={i}>Finding {i}, which is explained on a page of its own, and at length.</a></p>" for i in range(5))
+    assert extraction.main_text(f"<body><article>{linked}</article></body>").count("Finding") == 5
+
+
 def test_article_in_elements_with_misleading_names():
     body = "".join(f"<p>Paragraph {i} of the body, which has commas, and a stop.</p>" for i in range(4))
     talk = "<section id=comments>" + "<article class=comment-body><p>I disagree, entirely, and at length, with all of this.</p></article>" * 9 + "</section>"
