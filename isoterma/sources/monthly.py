@@ -11,12 +11,11 @@ import datetime as dt
 import time
 from collections.abc import Iterable
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, MapType, StringType, StructField, StructType
 
-from isoterma.sources.store import new_version, read_log
+from isoterma.sources.store import hadoop_path, new_version, read_log
 
 #: First day of a row's month; it partitions the files.
 MONTH = "mes"
@@ -106,7 +105,7 @@ class MonthlyTable:
             folder = f"{self.root}/{_VERSION}={version}"
             laid_out = rows.select(*self.schema.fieldNames(), MONTH).repartitionByRange(*columns).sortWithinPartitions(*columns)
             laid_out.write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
-            files, path = self._files(folder)
+            files, path = hadoop_path(self.spark, folder)
             written = {s.getPath().getName() for s in files.listStatus(path) if s.isDirectory()}
             self._made |= {(version, p) for p in written}
 
@@ -135,12 +134,6 @@ class MonthlyTable:
         latest = self.latest()
         used = {(v, p) for p, v in latest["months"].items()} if latest else set()
         for version, partition in self._made - used:
-            files, path = self._files(f"{self.root}/{_VERSION}={version}/{partition}")
+            files, path = hadoop_path(self.spark, f"{self.root}/{_VERSION}={version}/{partition}")
             files.delete(path, True)
         self._made &= used
-
-    def _files(self, path: str) -> tuple[JavaObject, JavaObject]:
-        """The file system that holds a path, and the path."""
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(path)
-        return path.getFileSystem(context._jsc.hadoopConfiguration()), path

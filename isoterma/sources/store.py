@@ -18,7 +18,7 @@ from collections.abc import Callable
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -75,14 +75,17 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds a path, and the path."""
+    context = spark.sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(context._jsc.hadoopConfiguration()), found
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The records of a commit log; None before the first commit."""
-    try:
-        return spark.read.schema(schema).json(path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    files, found = hadoop_path(spark, path)
+    return spark.read.schema(schema).json(path) if files.exists(found) else None
 
 
 def files_state(spark: SparkSession, *paths: str) -> str:
@@ -113,14 +116,8 @@ class VersionedStore:
         return f"{self.root}/_commits"
 
     def current_version(self) -> str | None:
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
-            row = log.agg(F.max("version").alias("v")).first()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return None if row is None else row["v"]
+        log = read_log(self.spark, self._log, _COMMIT_SCHEMA)
+        return None if log is None else log.agg(F.max("version").alias("v")).first()["v"]
 
     def path(self, name: str, version: str | None = None) -> str:
         version = version or self.current_version()
@@ -181,14 +178,7 @@ class BatchLog:
         return f"{self.root}/_batches"
 
     def commits(self) -> DataFrame | None:
-        try:
-            log = self.spark.read.schema(_BATCH_SCHEMA).json(self._log)
-            log.limit(1).collect()
-            return log
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        return read_log(self.spark, self._log, _BATCH_SCHEMA)
 
     def committed(self, batch_id: int) -> bool:
         log = self.commits()
