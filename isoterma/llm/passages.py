@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoterma.llm.decontamination import align
@@ -60,15 +60,26 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every seed with its place; ``first`` marks the first place of a seed in its document."""
     for batch in batches:
-        keys, counts, hashes, places = batch["key"].to_numpy(), [], [], []
+        keys, counts, hashes, places, firsts = batch["key"].to_numpy(), [], [], [], []
         for words in _words(batch["text"]):
             found, at = seeds(words)
+            order = np.argsort(at)
+            found, at = found[order], at[order]
+            first = np.zeros(len(found), bool)
+            first[np.unique(found, return_index=True)[1]] = True
             counts.append(len(found))
+            firsts.append(first)
             hashes.append(found.view(np.int64))
             places.append(at)
-        columns = [np.repeat(keys, counts), np.concatenate([*hashes, np.zeros(0, np.int64)]), np.concatenate([*places, np.zeros(0, np.int64)]).astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "seed", "place"])
+        columns = [
+            np.repeat(keys, counts),
+            np.concatenate([*hashes, np.zeros(0, np.int64)]),
+            np.concatenate([*places, np.zeros(0, np.int64)]).astype(np.int32),
+            np.concatenate([*firsts, np.zeros(0, bool)]),
+        ]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "seed", "place", "first"])
 
 
 def chains(places: np.ndarray, sources: np.ndarray) -> list[np.ndarray]:
@@ -124,6 +135,9 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         for key, source, matches in zip(batch["key"].to_pylist(), batch["source"].to_pylist(), batch["matches"], strict=True):
             places, sources = (matches.values.field(k).to_numpy() for k in ("place", "source_place"))
+            # Matches arrive in any order, on which ties between chains must not depend.
+            order = np.lexsort((sources, places))
+            places, sources = places[order], sources[order]
             for chain in chains(places, sources):
                 rows.append((key, source, places[chain], sources[chain]))
         kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
@@ -242,11 +256,30 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=names)
 
 
-def _around_chain(rows: DataFrame, words: str, places: str, start: str) -> DataFrame:
-    """Keep the words around a chain only, and tell in ``start`` how many went before them."""
-    first = F.greatest(F.lit(0), F.element_at(places, 1) - MARGIN)
-    size = F.element_at(places, -1) + SEED_WORDS + MARGIN - F.col(start)
-    return rows.withColumn(start, first).withColumn(words, F.substring(F.col(words), 4 * F.col(start) + 1, 4 * size))
+def _chain_end(key: str, places: str, copy: bool) -> Column:
+    """One of a chain's two documents, and which of its words the chain can need."""
+    start = F.greatest(F.lit(0), F.element_at(places, 1) - MARGIN)
+    size = F.element_at(places, -1) + SEED_WORDS + MARGIN - start
+    return F.struct(F.col(key).alias("node"), F.lit(copy).alias("copy"), start.alias("from"), size.alias("size"))
+
+
+def _with_words(chained: DataFrame, words: DataFrame) -> DataFrame:
+    """Both texts of each chain, cut to the words around it.
+
+    Documents move once, by key; only cut texts move on to their chains.
+    """
+    ends = chained.withColumn("end", F.explode(F.array(_chain_end("key", "places", True), _chain_end("source", "source_places", False))))
+    cut = ends.join(words.withColumnRenamed("key", "node"), F.col("end.node") == F.col("node"))
+    cut = cut.withColumn("words", F.substring("words", 4 * F.col("end.from") + 1, 4 * F.col("end.size")))
+    copy = F.col("end.copy")
+    return cut.groupBy("key", "source", "places", "source_places").agg(
+        F.max(F.when(copy, F.col("doc_id"))).alias("doc_id"),
+        F.max(F.when(copy, F.col("words"))).alias("words"),
+        F.max(F.when(copy, F.col("end.from"))).alias("start"),
+        F.max(F.when(~copy, F.col("doc_id"))).alias("source_id"),
+        F.max(F.when(~copy, F.col("words"))).alias("source_words"),
+        F.max(F.when(~copy, F.col("end.from"))).alias("source_start"),
+    )
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -259,20 +292,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts have no passages. Rows that repeat both id and text count as one document.
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
-    found = keyed.select("key", "text").mapInArrow(_seeds, "key long, seed long, place int")
-    shared = found.groupBy("seed").agg(F.min("key").alias("source"), F.max("key").alias("_last")).where("source < _last").drop("_last")
-    shared = saved(found.join(shared, "seed"))
-    first = shared.where("key = source").groupBy("seed").agg(F.min("place").alias("source_place"))
-    matches = shared.where("key <> source").join(first, "seed")
+    found = keyed.select("key", "text").mapInArrow(_seeds, "key long, seed long, place int, first boolean")
+    shared = found.where("first").groupBy("seed").agg(F.min("key").alias("source"), F.max("key").alias("_last"), F.min_by("place", "key").alias("source_place"))
+    # Written first, so that the join can split a seed that very many documents have.
+    shared = saved(shared.where("source < _last").drop("_last"))
+    matches = found.drop("first").join(shared, "seed").where("key <> source")
     by_pair = matches.groupBy("key", "source").agg(F.collect_list(F.struct("place", "source_place")).alias("matches"))
     chained = saved(by_pair.mapInArrow(_chained, "key long, source long, places array<int>, source_places array<int>"))
     needed = saved(chained.select(F.explode(F.array("key", "source")).alias("key")).distinct())
-    coded = with_keys(keyed, needed, "key").mapInArrow(_word_codes, "key long, doc_id long, words binary")
-    words = saved(coded.dropDuplicates(["key"]))
-    sources = words.select(F.col("key").alias("source"), F.col("doc_id").alias("source_id"), F.col("words").alias("source_words"))
-    cut = _around_chain(chained.join(words, "key"), "words", "places", "start")
-    cut = _around_chain(cut.join(sources, "source"), "source_words", "source_places", "source_start")
-    aligned = cut.mapInArrow(
+    words = with_keys(keyed, needed, "key").mapInArrow(_word_codes, "key long, doc_id long, words binary")
+    if not keyed.groupBy("key").count().where("count > 1").isEmpty():
+        words = saved(words.dropDuplicates(["key"]))
+    aligned = _with_words(chained, words).mapInArrow(
         _aligned, "key long, doc_id long, source_id long, first_word long, last_word long, equal long"
     )
     by_document = aligned.groupBy("key", "doc_id").agg(F.collect_list(F.struct("source_id", "first_word", "last_word", "equal")).alias("found"))
