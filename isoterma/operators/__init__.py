@@ -7,5 +7,7 @@
 * ``documents``  JSON reading documents and the relational-to-document migration;
 * ``analysis``   time-series and coverage questions;
 * ``outliers``   station-month statistics and outlier flags;
+* ``curation`` readings corrected, judged and filled;
+* ``climate``  unusual spells and monthly bulletins;
 * ``keys``       surrogate keys.
 """
