@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isoterma.functions.time import hour_floor, month_start
+from isoterma.functions.time import hour_floor, instant_to_utc_wall_clock, month_start
 from isoterma.operators.cleaning import PARSE_RAW_FEED_SQL
+from isoterma.operators.documents import READ_JSON_DOCUMENTS_SQL, VALIDATE_READING_DOCUMENTS_SQL
 from isoterma.operators.outliers import detect_outliers
 from isoterma.operators.quality import VALUE_MAX, VALUE_MIN
 
@@ -103,6 +104,24 @@ def quality_control_readings(obs: DataFrame, stations: DataFrame, sensors: DataF
     return judged.select(*obs.columns, problems.alias("problemas")).withColumn("aprobada", F.size("problemas") == 0)
 
 
+def consolidate_readings(obs: DataFrame, parsed: DataFrame, judged: DataFrame) -> DataFrame:
+    """Every distinct reading of the facts, a parsed feed and judged documents once, with the sources that hold it.
+
+    Readings that differ in station, sensor, value, unit or time are different ones.
+    Only valid documents count; their times are read in UTC.
+    """
+    reading = ["estacion_id", "sensor_id", "valor", "unidad_medida", "fecha"]
+    documents = judged.where("valido").select("estacion_codigo", "sensor_codigo", "valor", "unidad_medida", instant_to_utc_wall_clock("fecha"))
+    feed = parsed.select("codigoestacion", "codigosensor", "valorobservado", "unidadmedida", "fecha")
+    # In alphabetical order, as the sources are listed.
+    sources = {"documentos": documents, "feed": feed, "observaciones": obs.select(*reading)}
+    first, *others = [rows.toDF(*reading).withColumn("_fuente", F.lit(name)) for name, rows in sources.items()]
+    for rows in others:
+        first = first.union(rows)
+    held = first.groupBy(*reading).agg(*[F.max(F.col("_fuente") == name).alias(f"_{name}") for name in sources])
+    return held.select(*reading, F.array_compact(F.array(*[F.when(F.col(f"_{name}"), name) for name in sources])).alias("fuentes"))
+
+
 # Reference SQL (DuckDB) over the table views.
 
 STATION_SENSOR_DRIFT_SQL = """
@@ -124,3 +143,15 @@ SELECT codigoestacion, codigosensor, fecha,
        count(DISTINCT valorobservado) AS versiones
 FROM ({PARSE_RAW_FEED_SQL}) GROUP BY codigoestacion, codigosensor, fecha
 """
+
+CONSOLIDATE_READINGS_SQL = f"""
+SELECT estacion_id, sensor_id, valor, unidad_medida, fecha, list_sort(list(DISTINCT fuente)) AS fuentes
+FROM (
+  SELECT estacion_id, sensor_id, valor, unidad_medida, fecha, 'observaciones' AS fuente FROM observaciones
+  UNION ALL
+  SELECT codigoestacion, codigosensor, valorobservado, unidadmedida, fecha, 'feed' FROM ({PARSE_RAW_FEED_SQL})
+  UNION ALL
+  SELECT estacion_codigo, sensor_codigo, valor, unidad_medida, timezone('UTC', fecha), 'documentos'
+  FROM ({READ_JSON_DOCUMENTS_SQL}) JOIN ({VALIDATE_READING_DOCUMENTS_SQL}) USING (doc_id) WHERE valido)
+GROUP BY ALL
+"""

@@ -64,3 +64,12 @@ def publish_station_documents(spark: SparkSession, tables_dir: str) -> DataFrame
         }
     )
     return store.read("documentos", version=version)
+
+
+def consolidate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the readings of all three sources as one table, replacing the previous one."""
+    t = StationTables(spark, tables_dir)
+    combined = curation.consolidate_readings(t.observaciones, cleaning.parse_raw_feed(t.datos_provisionales), documents.judge_documents(t.mediciones_json))
+    store = VersionedStore(spark, shared_dir(spark, "consolidate_readings", source_key(tables_dir)))
+    version = store.commit_with({"lecturas": lambda path: combined.write.mode("errorifexists").parquet(path)})
+    return store.read("lecturas", version=version)

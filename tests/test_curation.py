@@ -118,3 +118,21 @@ def test_stored_results_are_cut_from_the_same_verdicts(spark, small_dir):
     assert judged.where("aprobada <> (size(problemas) = 0)").isEmpty()
     published = curation_jobs.publish_station_documents(spark, small_dir)
     assert published.count() == spark.read.parquet(f"{small_dir}/estaciones.parquet").count()
+
+
+def test_readings_of_all_sources_stand_once(spark):
+    parsed = spark.createDataFrame(
+        [("A", "1", 0.0, "°C", at(1)), ("A", "1", 0.0, "°C", at(1)), ("A", "1", 0.0, "C", at(1))],
+        "codigoestacion string, codigosensor string, valorobservado double, unidadmedida string, fecha timestamp_ntz",
+    )
+    utc = dt.timezone.utc
+    judged = spark.createDataFrame(
+        [("A", "1", 0.0, "°C", at(1).replace(tzinfo=utc), True), ("B", "1", 5.0, "°C", at(1).replace(tzinfo=utc), False)],
+        "estacion_codigo string, sensor_codigo string, valor double, unidad_medida string, fecha timestamp, valido boolean",
+    )
+    found = curation.consolidate_readings(facts(spark, ("A", "1", -0.0, "°C", at(1)), ("a", "1", 0.0, "°C", at(1))), parsed, judged)
+    assert rows(found) == [
+        ("A", "1", 0.0, "C", at(1), ["feed"]),
+        ("A", "1", 0.0, "°C", at(1), ["documentos", "feed", "observaciones"]),
+        ("a", "1", 0.0, "°C", at(1), ["observaciones"]),
+    ]
