@@ -1,4 +1,4 @@
-"""Climate products: unusual spells of each station and monthly temperatures of each territory.
+"""Climate products: unusual spells and forecasts of each station, and monthly temperatures of each territory.
 
 Readings are reduced to one row per station and day, or station and month, before anything else
 happens, so what is shuffled afterwards grows with the network and not with its readings.
@@ -6,6 +6,8 @@ happens, so what is shuffled afterwards grows with the network and not with its
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +70,25 @@ def monthly_climate_bulletin(readings: DataFrame, locations: DataFrame) -> DataF
     )
 
 
+def forecast_station_temperatures(obs: DataFrame, start: dt.datetime, hours: int = 168) -> DataFrame:
+    """Hourly temperatures of every station from ``start`` on, known from its readings before.
+
+    An hour's forecast is the station's mean at that hour of the day, in which a day counts
+    less the longer it is past. Hours of the day that a station never reported get its mean over all hours.
+    """
+    begin = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    past = obs.where(F.col("valor").between(VALUE_MIN, VALUE_MAX) & (F.col("fecha") < begin))
+    # This weight never reaches zero, so stations that went silent long ago have forecasts too.
+    weight = 1 / F.pow(F.date_diff(begin.cast("date"), F.col("fecha").cast("date")) + 1.0, 2)
+    daily = past.groupBy("estacion_id", F.hour("fecha").alias("_hour")).agg(F.sum(weight).alias("_w"), F.sum(weight * F.col("valor")).alias("_wt"))
+    stations = daily.groupBy("estacion_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("_hour", F.col("_wt") / F.col("_w")))).alias("_cycle"), (F.sum("_wt") / F.sum("_w")).alias("_mean")
+    )
+    ahead = stations.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+    ahead = ahead.withColumn("hora", begin + F.make_dt_interval(F.lit(0), F.col("_i")))
+    return ahead.select("estacion_id", "hora", F.coalesce(F.col("_cycle")[F.hour("hora")], "_mean").alias("temperatura"))
+
+
 # Reference SQL (DuckDB) over the table views.
 
 HEAT_AND_COLD_SPELLS_SQL = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from isoterma.operators import analysis, climate, curation
@@ -22,3 +24,8 @@ def monthly_climate_bulletin(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = VersionedStore(spark, shared_dir(spark, "monthly_climate_bulletin", source_key(tables_dir)))
     version = store.commit_with({"boletin": lambda path: bulletin.write.mode("errorifexists").parquet(path)})
     return store.read("boletin", version=version)
+
+
+def forecast_station_temperatures(spark: SparkSession, tables_dir: str, start: dt.datetime = dt.datetime(2024, 12, 1)) -> DataFrame:
+    """Forecast of every station for the week from ``start`` on."""
+    return climate.forecast_station_temperatures(StationTables(spark, tables_dir).observaciones, start)

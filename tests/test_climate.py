@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from isoterma.operators import climate
 from isoterma.plans import climate_jobs
 from tests.conftest import rows
@@ -48,3 +50,25 @@ def test_all_levels_of_the_bulletin_count_the_same_readings(spark, small_dir):
     found = climate_jobs.monthly_climate_bulletin(spark, small_dir)
     totals = found.groupBy("mes").pivot("nivel").sum("lecturas").collect()
     assert totals and all(r.municipio == r.zona == r.departamento == r.red for r in totals)
+
+
+def test_forecast_follows_the_daily_cycle_and_ignores_later_readings(spark):
+    start = dt.datetime(2024, 3, 10)
+    past = [("A", float(k % 24), start - dt.timedelta(days=20) + dt.timedelta(hours=k)) for k in range(480)]
+    later = [("A", 90.0, start), ("C", 15.0, start)]
+    found = climate.forecast_station_temperatures(readings(spark, *past, *later, ("B", 7.0, dt.datetime(1990, 1, 1, 5))), start).collect()
+    by_station = {s: sorted((r.hora, r.temperatura) for r in found if r.estacion_id == s) for s in ("A", "B", "C")}
+    hours = [start + dt.timedelta(hours=k) for k in range(168)]
+    assert [h for h, _ in by_station["A"]] == hours and by_station["C"] == []
+    assert all(abs(t - h.hour) < 1e-9 for h, t in by_station["A"])
+    assert [h for h, _ in by_station["B"]] == hours and all(abs(t - 7.0) < 1e-9 for _, t in by_station["B"])
+
+
+def test_forecast_beats_the_mean_of_each_station(spark, small_dir):
+    start = dt.datetime(2024, 12, 1)
+    obs = spark.read.parquet(f"{small_dir}/observaciones.parquet").where("valor between -50 and 100")
+    means = obs.where(F.col("fecha") < F.lit(str(start)).cast("timestamp_ntz")).groupBy("estacion_id").agg(F.avg("valor").alias("media"))
+    true = obs.groupBy("estacion_id", F.date_trunc("hour", "fecha").cast("timestamp_ntz").alias("hora")).agg(F.avg("valor").alias("real"))
+    both = climate_jobs.forecast_station_temperatures(spark, small_dir).join(true, ["estacion_id", "hora"]).join(means, "estacion_id")
+    error = both.agg(F.sum(F.abs(F.col("temperatura") - F.col("real"))).alias("ours"), F.sum(F.abs(F.col("media") - F.col("real"))).alias("mean")).first()
+    assert error.ours <= 0.6 * error.mean
