@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from isoterma.operators import analysis, climate, curation
+from isoterma.operators import analysis, climate, curation, neighbours
 from isoterma.plans.tables import StationTables
-from isoterma.sources.store import VersionedStore, shared_dir, source_key
+from isoterma.sources.store import VersionedStore, ensure_checkpoint_dir, shared_dir, source_key
 
 
 def heat_and_cold_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,3 +30,13 @@ def monthly_climate_bulletin(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_station_temperatures(spark: SparkSession, tables_dir: str, start: dt.datetime = dt.datetime(2024, 12, 1)) -> DataFrame:
     """Forecast of every station for the week from ``start`` on."""
     return climate.forecast_station_temperatures(StationTables(spark, tables_dir).observaciones, start)
+
+
+def compare_neighbouring_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a station departs from the five nearest stations that report."""
+    ensure_checkpoint_dir(spark)
+    t = StationTables(spark, tables_dir)
+    # Hours are far fewer than readings and are needed twice.
+    hours = neighbours.hourly_temperatures(t.observaciones).checkpoint()
+    reporting = t.estaciones.join(hours.select(F.col("estacion_id").alias("id")).distinct(), "id", "left_semi")
+    return neighbours.compare_neighbouring_stations(hours, neighbours.nearest_stations(reporting).checkpoint())
