@@ -14,10 +14,9 @@ comments and so on) are left out beforehand, unless most of the page's text is i
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
-from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -61,15 +60,62 @@ _PUNCTUATION = re.compile(r"[.,;:!?。，、！？؟،।]")
 
 
 class Node(NamedTuple):
-    """A block's text, the path of block elements above it, how much of it is link text in how many links, and the number of the element around it."""
+    """A block's text, its path, how much of it is link text in how many links, and the number of the element around it."""
 
-    path: tuple[str, ...]
+    path: int
     text: str
     linked: int
     links: int
     parent: int
 
 
+class Open(NamedTuple):
+    """An open element: its tag and number, whether it holds no article text, its path, and where the block elements around it stand."""
+
+    tag: str
+    number: int
+    other: bool
+    path: int
+    block: int
+    outer: int
+
+
+class Paths:
+    """Paths of block elements as a tree, in which each is known by its number. The page's root is 0; a path's number is higher than its parent's."""
+
+    def __init__(self) -> None:
+        self.parent, self.depth = [0], [0]
+        #: The outermost article on the way to a path, 0 if there is none.
+        self.article = [0]
+        self._numbers: dict[tuple[int, str], int] = {}
+
+    def below(self, path: int, tag: str) -> int:
+        number = self._numbers.setdefault((path, tag), len(self.parent))
+        if number == len(self.parent):
+            self.parent.append(path)
+            self.depth.append(self.depth[path] + 1)
+            self.article.append(self.article[path] or (number if tag == "article" else 0))
+        return number
+
+    def common(self, paths: list[int]) -> int:
+        """The deepest path that leads to all of the given ones."""
+        below = [0] * len(self.parent)
+        for path in paths:
+            below[path] += 1
+        for path in range(len(below) - 1, 0, -1):
+            if below[path] == len(paths):
+                return path
+            below[self.parent[path]] += below[path]
+        return 0
+
+    def within(self, top: int) -> list[bool]:
+        """For each path, whether ``top`` leads to it."""
+        inside = [top == 0]
+        for path in range(1, len(self.parent)):
+            inside.append(path == top or inside[self.parent[path]])
+        return inside
+
+
 def _other(tag: str, attributes: str, inside_article: bool, inside_marked: bool) -> tuple[bool, bool]:
     """Whether an element says that it holds no article text, and whether it does so for certain."""
     if tag in OTHER_TAGS or tag == "header" and not inside_article:
@@ -83,47 +129,57 @@ def _other(tag: str, attributes: str, inside_article: bool, inside_marked: bool)
     return comments or tag != "article" and not inside_marked and not words.isdisjoint(OTHER_WORDS), comments
 
 
-def text_nodes(html: str, kept: frozenset[int] = frozenset()) -> list[Node]:
-    """The blocks of text of a page in page order, without those in elements that hold no article text.
+def text_nodes(html: str, kept: frozenset[int] = frozenset()) -> tuple[list[Node], Paths]:
+    """The blocks of text of a page in page order, without those in elements that hold no article text, and their paths.
 
     An element's names are not believed if it holds most of the text in the page's articles, or
     of all text where none is marked. Such elements are found first and then given in ``kept``, by number.
+    The work grows with the page, however deep its elements are nested.
     """
     nodes: list[Node] = []
-    stack: list[tuple[str, bool, int]] = []
+    paths = Paths()
+    stack: list[Open] = []
+    # Where the open elements of each tag stand in the stack.
+    places: dict[str, list[int]] = defaultdict(list)
     # Text outside comments so far, in all and in articles: now, and where elements began whose names may mislead.
     seen, begun, held = (0, 0), {}, {}
     certain: set[int] = set()
     parts: list[str] = []
     linked = links = at = skipped = opened = 0
 
+    def last(tags: Iterable[str]) -> int:
+        """Where the innermost open element with one of the tags stands, -1 if none is open."""
+        return max((places[t][-1] for t in tags if places[t]), default=-1)
+
     def flush() -> None:
         nonlocal linked, links
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                above = [(t, number) for t, _, number in stack if t in BLOCK_TAGS]
-                nodes.append(Node(tuple(t for t, _ in above), text, linked, links, above[-2][1] if len(above) > 1 else 0))
+                outer = stack[-1].outer if stack else -1
+                nodes.append(Node(stack[-1].path if stack else 0, text, linked, links, stack[outer].number if outer >= 0 else 0))
             parts.clear()
         linked = links = 0
 
     def close(depth: int) -> None:
         nonlocal skipped
-        for _, other, number in stack[depth:]:
-            skipped -= other
-            certain.discard(number)
-            if number in begun:
-                held[number] = tuple(now - before for now, before in zip(seen, begun.pop(number), strict=True))
+        for element in reversed(stack[depth:]):
+            places[element.tag].pop()
+            skipped -= element.other
+            certain.discard(element.number)
+            if element.number in begun:
+                held[element.number] = tuple(now - before for now, before in zip(seen, begun.pop(element.number), strict=True))
         del stack[depth:]
 
     while at < len(html):
         tag = _TAG.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
-        if not certain and (size := len(text.strip())) and not any(t == "a" for t, *_ in stack[-4:]):
-            seen = seen[0] + size, seen[1] + size * any(t == "article" for t, *_ in stack)
+        in_link = any(e.tag == "a" for e in stack[-4:])
+        if not certain and (size := len(text.strip())) and not in_link:
+            seen = seen[0] + size, seen[1] + size * bool(places["article"])
         if text and not skipped:
             parts.append(text)
-            if any(t == "a" for t, *_ in stack[-4:]):
+            if in_link:
                 linked += len(text)
         if not tag:
             break
@@ -136,9 +192,8 @@ def text_nodes(html: str, kept: frozenset[int] = frozenset()) -> list[Node]:
         elif name == "br":
             parts.append(" ") if not skipped else None
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                close(depth)
+            if places[name]:
+                close(places[name][-1])
             continue
         if name in RAW_TAGS:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
@@ -146,15 +201,14 @@ def text_nodes(html: str, kept: frozenset[int] = frozenset()) -> list[Node]:
             continue
         if name in VOID_TAGS or tag[3].endswith("/") and name not in BLOCK_TAGS:
             continue
-        ends = IMPLIED_ENDS.get(name, {"p"} if name in BLOCK_TAGS else set())
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in ends:
-                close(i)
-                break
-            if stack[i][0] in _CONTAINERS or ends == {"p"} and stack[i][0] in BLOCK_TAGS:
-                break
-        inside_marked = any(t == "article" for t, *_ in stack)
-        other, sure = _other(name, tag[3], inside_marked or any(t == "main" for t, *_ in stack), inside_marked)
+        if name in IMPLIED_ENDS:
+            ended = last(IMPLIED_ENDS[name])
+            if ended > last(_CONTAINERS):
+                close(ended)
+        elif name in BLOCK_TAGS and stack and stack[-1].block >= 0 and stack[stack[-1].block].tag == "p":
+            close(stack[-1].block)
+        inside_marked = bool(places["article"])
+        other, sure = _other(name, tag[3], inside_marked or bool(places["main"]), inside_marked)
         opened += 1
         other = other and opened not in kept
         if other and sure:
@@ -162,21 +216,25 @@ def text_nodes(html: str, kept: frozenset[int] = frozenset()) -> list[Node]:
         elif other:
             begun[opened] = seen
         links += name == "a"
-        stack.append((name, other, opened))
+        path, block, outer = (stack[-1].path, stack[-1].block, stack[-1].outer) if stack else (0, -1, -1)
+        if name in BLOCK_TAGS:
+            path, block, outer = paths.below(path, name), len(stack), block
+        places[name].append(len(stack))
+        stack.append(Open(name, opened, other, path, block, outer))
         skipped += other
     flush()
     close(0)
     which = int(seen[1] > 0)
     most = frozenset(number for number, amount in held.items() if 2 * amount[which] > seen[which])
-    return text_nodes(html, kept | most) if most else nodes
+    return text_nodes(html, kept | most) if most else (nodes, paths)
 
 
-def path_ratios(nodes: list[Node]) -> np.ndarray:
+def path_ratios(nodes: list[Node], paths: Paths) -> np.ndarray:
     """For each node, text length and punctuation per node of its path, smoothed in page order and multiplied."""
     count = Counter(n.path for n in nodes)
     length, marks = Counter(), Counter()
     for n in nodes:
-        length[n.path] += len(n.text) if "article" in n.path else max(0, len(n.text) - n.linked)
+        length[n.path] += len(n.text) if paths.article[n.path] else max(0, len(n.text) - n.linked)
         marks[n.path] += len(_PUNCTUATION.findall(n.text))
     kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     weight = np.convolve(np.ones(len(nodes)), kernel, "full")[2:-2]
@@ -189,28 +247,28 @@ def path_ratios(nodes: list[Node]) -> np.ndarray:
 
 def main_text(html: str) -> str:
     """The article of a page, one line per block; empty if the page has none."""
-    nodes = text_nodes(html)
+    nodes, paths = text_nodes(html)
     if not nodes:
         return ""
-    ratios = path_ratios(nodes)
-    chosen = [nodes[i] for i in np.flatnonzero(ratios >= THRESHOLD * ratios.std()) if "article" in nodes[i].path or 2 * nodes[i].linked <= len(nodes[i].text)]
+    marked = paths.article
+    ratios = path_ratios(nodes, paths)
+    chosen = [nodes[i] for i in np.flatnonzero(ratios >= THRESHOLD * ratios.std()) if marked[nodes[i].path] or 2 * nodes[i].linked <= len(nodes[i].text)]
     if not chosen:
         return ""
-    marked = [n for n in chosen if "article" in n.path]
-    if 2 * sum(len(n.text) for n in marked) >= sum(len(n.text) for n in chosen):
-        chosen = marked
-    article = commonprefix([n.path[:-1] for n in chosen])
-    if "article" in article:
-        article = article[: article.index("article") + 1]
+    in_articles = [n for n in chosen if marked[n.path]]
+    if 2 * sum(len(n.text) for n in in_articles) >= sum(len(n.text) for n in chosen):
+        chosen = in_articles
+    article = paths.common([paths.parent[n.path] for n in chosen])
+    inside = paths.within(marked[article] or article)
     text, linked = Counter(), Counter()
     for n in nodes:
         text[n.parent] += len(n.text)
         linked[n.parent] += n.linked
 
     def link_list(n: Node) -> bool:
-        return "article" not in n.path and 2 * n.linked > len(n.text) and (n.links > 1 or 2 * linked[n.parent] > text[n.parent])
+        return not marked[n.path] and 2 * n.linked > len(n.text) and (n.links > 1 or 2 * linked[n.parent] > text[n.parent])
 
-    return "\n".join(n.text for n in nodes if n.path[: len(article)] == article and not link_list(n))
+    return "\n".join(n.text for n in nodes if inside[n.path] and not link_list(n))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -272,6 +273,18 @@ def test_article_in_elements_with_misleading_names():
         assert found.count("Paragraph") == 4 and "disagree" not in found and "Home" not in found
 
 
+@pytest.mark.parametrize("page", ["<div>x" * 50_000, "<div class=ad><p>One, two." * 25_000, "<li><ul>" + "<div>" * 25_000 + "<li>a</li>" * 25_000, "<div>" * 25_000 + "</p>" * 25_000])
+def test_deeply_nested_pages_take_time_in_proportion_to_their_length(page):
+    start = time.process_time()
+    extraction.main_text(page)
+    # A scan that looks through all open elements takes minutes here.
+    assert time.process_time() - start < 10
+
+
+def test_unclosed_elements_hide_no_text():
+    assert extraction.main_text("<article>" + "<div>Some text, and a stop." * 3000).count("Some text") == 3000
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     for found in (minhash.near_duplicates(none), lines.repeated_lines(none), passages.repeated_passages(none), toxicity.score_toxicity(none, toxicity.train_toxicity_model(none, spark.createDataFrame([], "doc_id long, toxic int")))):
