@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isoterma.operators import cleaning
+from isoterma.sources.store import BatchLog
 
 #: Settings of streams that remember readings for good.
 STATE_SETTINGS = {
@@ -27,6 +28,32 @@ def first_readings(feed: DataFrame) -> DataFrame:
     return cleaning.distinct_readings(cleaning.parse_raw_feed(feed))
 
 
+def first_by_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """The first row of each key of a stream, by ``order``, for ``new_rows`` to pick from.
+
+    An updated aggregate comes with every batch that has its key. So it also keeps the times of the
+    first and the latest such batch, which stay the same if a batch is replayed.
+    """
+    others = [c for c in rows.columns if c not in key and c not in order]
+    timed = rows.withColumn("_batch", F.current_timestamp())
+    return timed.groupBy(*key).agg(F.min(F.struct(*order, *others)).alias("_row"), F.min("_batch").alias("_since"), F.max("_batch").alias("_latest"))
+
+
+def new_rows(batch: DataFrame) -> DataFrame:
+    """Rows of a ``first_by_key`` batch whose keys no earlier batch had."""
+    return batch.where("_since = _latest").drop("_since", "_latest").select("*", "_row.*").drop("_row")
+
+
+def append_batch(log: BatchLog, batch_id: int, rows: DataFrame) -> None:
+    """Add a batch of a stream with state to a log, once.
+
+    A stream that stopped between storing a batch and noting so replays it. Its rows are then
+    computed without being stored, since that also brings the stream's state up to date.
+    """
+    if not log.append(batch_id, rows):
+        rows.write.format("noop").mode("overwrite").save()
+
+
 def rejected_rows(feed: DataFrame) -> DataFrame:
     """Feed rows that a load rejects, with the reasons."""
     flagged = feed.withColumn("motivos", cleaning.reject_reasons(feed))
