@@ -199,24 +199,20 @@ def extract_zones(descriptors: DataFrame) -> DataFrame:
     return _name_dimension(descriptors, "zonahidrografica")
 
 
+def _closest_id(variants: str, name: str) -> Column:
+    """Of ``variants``, named alike ignoring case, the id of the exact ``name``, or else the smallest."""
+    exact = F.array_min(F.filter(variants, lambda v: v["nombre"] == F.col(name)))["id"]
+    return F.coalesce(exact, F.array_min(F.transform(variants, lambda v: v["id"])))
+
+
 def _lookup_id(names: DataFrame, name_col: str, dim: DataFrame, out: str) -> DataFrame:
     """Add ``out``: the id of the ``dim`` row whose name equals ``name_col`` ignoring case.
 
-    Two dimension names that differ only in case make the match ambiguous,
-    which the load treats as an error.
+    Of several such rows the one with the very same name counts, or else the smallest id.
     """
-    folded = dim.groupBy(F.lower("nombre").alias("_folded")).agg(
-        F.min("id").alias(out), F.count(F.lit(1)).alias("_matches")
-    )
+    folded = dim.groupBy(F.lower("nombre").alias("_folded")).agg(F.collect_set(F.struct("nombre", "id")).alias("_variants"))
     joined = names.join(folded, F.lower(F.col(name_col)) == F.col("_folded"), "left")
-    checked = joined.withColumn(
-        out,
-        F.when(
-            F.col("_matches") > 1,
-            F.raise_error(F.concat(F.lit(f"ambiguous {out} for name: "), F.col(name_col))),
-        ).otherwise(F.col(out)),
-    )
-    return checked.drop("_folded", "_matches")
+    return joined.withColumn(out, _closest_id("_variants", name_col)).drop("_folded", "_variants")
 
 
 def place_keys(descriptors: DataFrame, departments: DataFrame, zones: DataFrame) -> DataFrame:
@@ -243,18 +239,18 @@ def resolve_place_ids(
     """(municipio, departamento, zona) names with their three ids.
 
     The municipality matches by name ignoring case together with the
-    department and zone ids; of several matches the smallest id is taken.
+    department and zone ids; of several matches the exact name counts, or else the smallest id.
     """
     places = place_keys(descriptors, departments, zones)
     folded = municipalities.groupBy(
         F.lower("nombre").alias("_folded"), F.col("departamento_id").alias("_d"), F.col("zona_id").alias("_z")
-    ).agg(F.min("id").alias("municipio_id"))
+    ).agg(F.collect_set(F.struct("nombre", "id")).alias("_variants"))
     cond = (
         (F.lower(F.col("municipio")) == F.col("_folded"))
         & (F.col("departamento_id") == F.col("_d"))
         & (F.col("zona_id") == F.col("_z"))
     )
-    joined = places.join(folded, cond, "left")
+    joined = places.join(folded, cond, "left").withColumn("municipio_id", _closest_id("_variants", "municipio"))
     return joined.select("municipio", "departamento", "zonahidrografica", "departamento_id", "zona_id", "municipio_id")
 
 
@@ -443,15 +439,15 @@ zon AS (
 places AS (
   SELECT DISTINCT p.municipio, p.departamento, p.zonahidrografica, d.id AS departamento_id, z.id AS zona_id
   FROM (SELECT DISTINCT municipio, departamento, zonahidrografica FROM datos_provisionales) p
-  LEFT JOIN dep d ON lower(p.departamento) = lower(d.nombre)
-  LEFT JOIN zon z ON lower(p.zonahidrografica) = lower(z.nombre)),
+  LEFT JOIN dep d ON p.departamento = d.nombre
+  LEFT JOIN zon z ON p.zonahidrografica = z.nombre),
 mun AS (
   SELECT CAST(row_number() OVER (ORDER BY zona_id NULLS LAST, nombre, departamento_id NULLS LAST) AS INTEGER) AS id,
          nombre, departamento_id, zona_id
   FROM (SELECT DISTINCT municipio AS nombre, departamento_id, zona_id FROM places WHERE municipio IS NOT NULL)),
 place_ids AS (
   SELECT p.*, m.id AS municipio_id FROM places p
-  LEFT JOIN mun m ON lower(p.municipio) = lower(m.nombre)
+  LEFT JOIN mun m ON p.municipio = m.nombre
     AND p.departamento_id = m.departamento_id AND p.zona_id = m.zona_id)
 """
 

@@ -91,14 +91,12 @@ def test_dimensions_number_names_and_match_them_ignoring_case(spark):
     deps, zones = cleaning.extract_departments(d), cleaning.extract_zones(d)
     assert rows(deps) == [(1, "ANTIOQUIA"), (2, "CALDAS"), (3, "antioquia")]
     assert rows(zones) == [(1, "CAUCA"), (2, "NECHÍ")]
-    # 'antioquia' matches both ANTIOQUIA and antioquia ignoring case: the load refuses it.
+    # 'antioquia' equals ANTIOQUIA ignoring case, but has an id of its own.
     munis = cleaning.extract_municipalities(d, deps, zones)
-    try:
-        munis.collect()
-        raised = False
-    except Exception:
-        raised = True
-    assert raised
+    assert rows(munis) == [(1, "A", 2, 1), (2, "B", 1, 1), (3, "C", None, 1), (4, "A", 3, 2)]
+    given = spark.createDataFrame([(8, "Antioquia"), (7, "ANTIOQUia"), (9, "caldas")], "id int, nombre string")
+    found = cleaning.place_keys(d, given, zones)
+    assert rows(found.select("departamento", "departamento_id")) == [("ANTIOQUIA", 7), ("CALDAS", 9), ("antioquia", 7), (None, None)]
 
 
 def test_load_facts_keeps_conflicting_values_and_numbers_densely(spark):
