@@ -9,5 +9,6 @@
 * ``outliers``   station-month statistics and outlier flags;
 * ``curation`` readings corrected, judged and filled;
 * ``climate``  unusual spells and monthly bulletins;
+* ``neighbours`` stations compared with those around them;
 * ``keys``       surrogate keys.
 """
