@@ -28,6 +28,8 @@ MAX_LANGUAGES = 4
 STEPS = 6
 #: Log-likelihood that each further language costs, times the logarithm of the number of words.
 PENALTY = 2.0
+#: Rows of a batch that are worked on at once.
+PART_ROWS = 512
 
 UNKNOWN = "und"
 
@@ -61,9 +63,16 @@ def _lowered(column: pa.Array) -> list[bytes]:
     return text_bytes(pc.utf8_lower(column))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of ``PART_ROWS``, so that only few texts are held in several forms at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(first, PART_ROWS)
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in _parts(batches):
         texts, languages = _lowered(batch["text"]), np.array(batch["lang"].to_pylist(), dtype=object)
         for lo, hi in row_groups(texts):
             for language in set(languages[lo:hi]):
@@ -101,20 +110,21 @@ def _shares(likelihood: np.ndarray, first: np.ndarray, counts: np.ndarray, allow
     return shares, np.add.reduceat(np.log(total[:, 0]), first, dtype=np.float64)
 
 
-def language_shares(texts: list[bytes], model: LanguageModel) -> np.ndarray:
-    """Shares of the model's languages in each lower-case text; all zero where it has no words."""
-    result = np.zeros((len(texts), len(model.languages)))
-    codes, word_starts, bounds = letter_sequences(texts)
+def _mixtures(words: np.ndarray, bounds: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Language shares of each text, with the best of some numbers of languages, which fall.
+
+    ``words`` has the log-likelihoods of all texts' words in each language, ``bounds`` the places at which texts begin.
+    """
+    result = np.zeros((len(bounds) - 1, words.shape[1]))
     counts = np.diff(bounds)
     filled = np.flatnonzero(counts)
-    if not len(filled) or not model.languages:
+    if not len(filled) or not sizes:
         return result
-    words = np.add.reduceat(model.likelihoods[codes], word_starts, axis=0)
     likelihood = np.exp(words - words.max(axis=1, keepdims=True))
     first, counts = bounds[:-1][filled], counts[filled]
     best = np.full(len(filled), -np.inf)
-    shares, _ = _shares(likelihood, first, counts, np.ones((len(filled), len(model.languages))))
-    for size in range(min(MAX_LANGUAGES, len(model.languages)), 0, -1):
+    shares, _ = _shares(likelihood, first, counts, np.ones((len(filled), words.shape[1])))
+    for size in sizes:
         order = np.argsort(-shares, axis=1, kind="stable")
         allowed = np.zeros_like(shares)
         np.put_along_axis(allowed, order[:, :size], 1, axis=1)
@@ -126,12 +136,31 @@ def language_shares(texts: list[bytes], model: LanguageModel) -> np.ndarray:
     return result
 
 
-def known_shares(texts: list[bytes], model: LanguageModel) -> np.ndarray:
-    """Share of each lower-case text's words that some language of the model explains better than chance letters do."""
+def language_shares(texts: list[bytes], model: LanguageModel) -> np.ndarray:
+    """Shares of the model's languages in each lower-case text; all zero where it has no words."""
     codes, starts, bounds = letter_sequences(texts)
     if not len(starts) or not model.languages:
+        return np.zeros((len(texts), len(model.languages)))
+    words = np.add.reduceat(model.likelihoods[codes], starts, axis=0)
+    return _mixtures(words, bounds, list(range(min(MAX_LANGUAGES, len(model.languages)), 0, -1)))
+
+
+def known_shares(texts: list[bytes], model: LanguageModel) -> np.ndarray:
+    """Share of each lower-case text's words that its mixture of languages explains better than chance letters do.
+
+    The mixture is estimated as in ``language_shares``, but may also have more than ``MAX_LANGUAGES`` languages: all
+    of the model's, half of them, and so on.
+    """
+    codes, starts, bounds = letter_sequences(texts)
+    n = len(model.languages)
+    if not len(starts) or not n:
         return np.zeros(len(texts))
-    fit = np.add.reduceat(model.likelihoods[codes], starts, axis=0).max(axis=1)
+    words = np.add.reduceat(model.likelihoods[codes], starts, axis=0)
+    many = [n >> k for k in range(n.bit_length()) if n >> k > MAX_LANGUAGES]
+    shares = _mixtures(words, bounds, [*many, *range(min(MAX_LANGUAGES, n), 0, -1)])
+    top = words.max(axis=1)
+    mixed = np.exp(words - top[:, None]) * np.repeat(shares, np.diff(bounds), axis=0)
+    fit = top + np.log(mixed.sum(axis=1) + 1e-30)
     chance = -TABLE_BITS * np.log(2) * np.diff(np.append(starts, len(codes)))
     known = np.concatenate(([0], np.cumsum(fit > chance)))
     return (known[bounds[1:]] - known[bounds[:-1]]) / np.maximum(1, np.diff(bounds))
@@ -162,7 +191,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     kept = docs.drop("lang_pred", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             names, scores = _predict(batch["text"], shared.value)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=[*batch.schema.names, "lang_pred", "score"])
 
@@ -171,14 +200,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """``docs`` of whose words at least ``least_share`` are in the model's languages, in one or several; all columns stay.
+    """``docs`` of whose words at least ``least_share`` are in the languages found in them, one or several; all columns stay.
 
-    Documents without letters go as well.
+    Each document's languages and their shares are estimated first. A word counts if this mixture
+    explains it. Documents without letters go as well.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             texts, keep = _lowered(batch["text"]), []
             for lo, hi in row_groups(texts):
                 shares = known_shares(texts[lo:hi], shared.value)

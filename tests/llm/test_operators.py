@@ -198,6 +198,15 @@ def test_documents_in_several_languages_stay(spark):
     assert 1 in kept and not kept & {2, 900, 901, 902, 904}
 
 
+def test_words_count_in_the_languages_found_in_a_document(spark):
+    known = [(" ".join(words(30, i, s)), name) for name, s in (("aa", "abcde"), ("vv", "vwxyz")) for i in range(20)]
+    model = language.train_language_model(spark.createDataFrame(known, "text string, lang string"))
+    one, other = " ".join(words(60, 99, "abcde")), " ".join(words(60, 98, "vwxyz"))
+    stray = known[-1][0].split()[0][:4]
+    docs = frame(spark, [(1, one), (2, f"{one} {other}"), (3, f"{one} {stray}")])
+    assert {r.doc_id for r in language.drop_unidentified(docs, model, least_share=1.0).collect()} == {1, 2}
+
+
 def test_toxicity_of_unseen_texts(spark):
     rows = [(i, " ".join(words(40, i) + (["grumblefoo"] if i % 4 == 0 else []))) for i in range(200)]
     docs = frame(spark, rows + ODD)
