@@ -124,6 +124,17 @@ def test_duplicate_readings_ignore_null_values_and_order_by_total(spark):
     assert got == [(20.5, 3), (1.0, 2)]
 
 
+def test_duplicate_readings_of_one_size_spread_over_tasks(spark):
+    feed = make_feed(spark, [feed_row(value=float(i)) for i in range(200)] * 2)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = quality.duplicate_readings(feed).select("valorobservado", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r["valorobservado"] for r in got] == [float(i) for i in range(200)]
+    assert len({r["task"] for r in got}) > 1
+
+
 def test_quality_report_counts_repeats_rejects_ranges_and_late_rows(spark):
     late = T0 + dt.timedelta(days=5)
     feed = make_feed(spark, [
