@@ -1,7 +1,8 @@
 """Loading a feed that was published as monthly downloads, one download after another.
 
-The driver only loops over months; every download is merged by Spark jobs that read the
-months of the fact table that it has readings for.
+The feed is compared with the fact table once, which tells the download that each new reading
+first came with. The driver then only loops over downloads; each replaces the months of the
+fact table that it has new readings for.
 """
 
 from __future__ import annotations
@@ -9,13 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoterma import schemas
 from isoterma.functions.time import instant_to_utc_wall_clock, month_start
 from isoterma.operators import cleaning
-from isoterma.plans.load_jobs import new_readings
+from isoterma.operators.keys import assign_dense_ids
 from isoterma.plans.tables import StationTables
 from isoterma.sources.monthly import MONTH, MonthlyTable
 from isoterma.sources.store import ensure_checkpoint_dir, files_state, shared_dir, source_key
@@ -24,25 +25,34 @@ from isoterma.sources.tables import table_path
 AUDIT = "descarga date, filas bigint, rechazadas bigint, nuevas bigint, total bigint"
 
 
-def published_in(feed: DataFrame, month: dt.date) -> DataFrame:
-    """Feed rows published in a calendar month in UTC, as a range that the Parquet scan can use."""
-    start = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
-    end = (start + dt.timedelta(days=31)).replace(day=1)
-    return feed.where((F.col("fechacargue") >= F.lit(start)) & (F.col("fechacargue") < F.lit(end)))
+#: Month in UTC in which a row was published.
+DOWNLOAD = "descarga"
+
+
+def publication_month() -> Column:
+    return month_start(instant_to_utc_wall_clock("fechacargue"))
 
 
 def download_sizes(feed: DataFrame) -> dict[dt.date, tuple[int, int]]:
     """Per month of publication, the feed's rows and how many of them a load rejects."""
-    judged = feed.select(month_start(instant_to_utc_wall_clock("fechacargue")).alias(MONTH), F.size(cleaning.reject_reasons(feed)).alias("reasons"))
+    judged = feed.select(publication_month().alias(MONTH), F.size(cleaning.reject_reasons(feed)).alias("reasons"))
     sizes = judged.groupBy(MONTH).agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("reasons") > 0).alias("rejected"))
     return {r[MONTH]: (r["all"], r["rejected"]) for r in sizes.collect()}
 
 
-def added_readings(facts: MonthlyTable, download: DataFrame, first_id: int) -> DataFrame:
-    """Readings of a download that the fact table lacks, with their month; only months that it has are compared."""
-    parsed = cleaning.parse_raw_feed(download)
+def added_readings(facts: MonthlyTable, feed: DataFrame, first_id: int) -> DataFrame:
+    """Readings of the feed that the fact table lacks, with their month and the download that first has them.
+
+    Ids follow the order of the downloads. Only months that the feed has are compared.
+    """
+    parsed = cleaning.parse_raw_feed(feed)
     months = [r[MONTH] for r in parsed.select(month_start("fecha").alias(MONTH)).distinct().collect()]
-    return new_readings(facts.read(months), parsed, first_id).withColumn(MONTH, month_start("fecha")).checkpoint()
+    keys = {"codigoestacion": "estacion_id", "codigosensor": "sensor_id", "valorobservado": "valor", "unidadmedida": "unidad_medida"}
+    readings = parsed.select(*[F.col(c).alias(name) for c, name in keys.items()], "fecha", publication_month().alias(DOWNLOAD))
+    first = readings.groupBy(*cleaning.FACT_KEY).agg(F.min(DOWNLOAD).alias(DOWNLOAD))
+    fresh = first.join(facts.read(months).select(*cleaning.FACT_KEY), cleaning.FACT_KEY, "left_anti")
+    numbered = assign_dense_ids(fresh, [DOWNLOAD, *cleaning.FACT_ORDER], first_id=first_id)
+    return numbered.select(*cleaning.FACT_COLUMNS, month_start("fecha").alias(MONTH), DOWNLOAD).checkpoint()
 
 
 def backfill_monthly_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,15 +74,17 @@ def backfill_monthly_downloads(spark: SparkSession, tables_dir: str) -> DataFram
         facts.replace(base, order, covers=json.dumps({"total": size["n"], "last_id": size["last"] or 0}))
     audit = json.loads(facts.latest()["covers"])
     total, last_id = audit["total"], audit["last_id"]
-    for month, (rows, rejected) in sorted(download_sizes(feed).items()):
-        if month.isoformat() <= audit.get("download", ""):
-            continue
-        added = added_readings(facts, published_in(feed, month), last_id + 1)
-        changed = {r[MONTH]: r["count"] for r in added.groupBy(MONTH).count().collect()}
+    downloads = [d for d in sorted(download_sizes(feed).items()) if d[0].isoformat() > audit.get("download", "")]
+    if downloads:
+        pending = feed.where(publication_month() >= F.lit(downloads[0][0]))
+        added = added_readings(facts, pending, last_id + 1)
+        counts = added.groupBy(DOWNLOAD, MONTH).count().collect()
+    for month, (rows, rejected) in downloads:
+        changed = {r[MONTH]: r["count"] for r in counts if r[DOWNLOAD] == month}
         new = sum(changed.values())
         total, last_id = total + new, last_id + new
         audit = {"download": month.isoformat(), "rows": rows, "rejected": rejected, "new": new, "total": total, "last_id": last_id}
-        facts.replace(facts.read(changed).unionByName(added), order, changed, covers=json.dumps(audit))
+        facts.replace(facts.read(changed).unionByName(added.where(F.col(DOWNLOAD) == F.lit(month)).drop(DOWNLOAD)), order, changed, covers=json.dumps(audit))
         facts.remove_superseded()
     audits = [json.loads(r["covers"]) for r in facts.versions().select("covers").collect()]
     rows = {a["download"]: (dt.date.fromisoformat(a["download"]), a["rows"], a["rejected"], a["new"], a["total"]) for a in audits if "download" in a}

@@ -8,6 +8,7 @@ import glob
 import pytest
 
 from isoterma import schemas
+from isoterma.operators import cleaning
 from isoterma.plans import backfill_jobs, load_jobs
 from isoterma.sources.monthly import MonthlyTable
 from tests.test_merge import fact, feed_row, tables
@@ -45,6 +46,13 @@ def test_downloads_are_audited_in_order(spark, downloads):
     assert load_jobs.merge_feed_into_facts(spark, downloads).count() == 5
 
 
+def test_the_feed_is_compared_once_for_all_downloads(spark, downloads, monkeypatch):
+    parse, calls = cleaning.parse_raw_feed, []
+    monkeypatch.setattr(cleaning, "parse_raw_feed", lambda feed: calls.append(1) or parse(feed))
+    assert audit(spark, downloads) == EXPECTED
+    assert len(calls) == 1
+
+
 def stored_files(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     return set(glob.glob(f"{root}/isoterma/monthly_downloads/**/*.parquet", recursive=True))
