@@ -64,8 +64,7 @@ def wall_clock_to_instant(ts: Column | str, utc_offset_hours: int = FEED_UTC_OFF
 
 def instant_to_utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall clock of an instant as ``TIMESTAMP_NTZ``, whatever the session zone."""
-    seconds = (F.unix_micros(_col(ts)) / F.lit(1_000_000)).cast("decimal(18,6)")
-    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))
 
 
 def month_start(ts: Column | str) -> Column:

@@ -2,10 +2,10 @@
 
 Document ids are a hash of collection name and source id, so every
 collection, and every reference to it, is computed independently of the
-others: a reference is the parent's id computed from the child's own code,
-kept only where the parent exists.  That existence test is the only join;
-it runs on the distinct parent codes, which the planner broadcasts when they
-are small and otherwise shuffles with skew splitting for hot stations.
+others: a reference is the parent's id, computed from its code.  Children are
+joined with the distinct parent codes and their ids, which the planner
+broadcasts when they are small and otherwise shuffles with skew splitting for
+hot stations.
 """
 
 from __future__ import annotations
@@ -40,15 +40,13 @@ def assign_document_ids(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def reference(child: DataFrame, column: str, parent: DataFrame, parent_collection: str, out: str) -> DataFrame:
-    """Replace ``column`` by the parent's document id in ``out``; NULL when no parent has that id.
+    """Add the parent's document id as ``out``; NULL when no parent has the id in ``column``.
 
-    Only the existence of the parent is looked up, on its distinct ids.
+    Document ids are hashed once per parent, not for each child.
     """
-    marker = f"_has_{out}"
-    parents = parent.select(F.col("id").alias(f"_pid_{out}")).distinct().withColumn(marker, F.lit(True))
-    joined = child.join(parents, child[column] == F.col(f"_pid_{out}"), "left")
-    ref = F.when(F.col(marker), document_id(parent_collection, code_text(F.col(column))))
-    return joined.withColumn(out, ref).drop(f"_pid_{out}", marker)
+    key = f"_pid_{out}"
+    parents = parent.select(F.col("id").alias(key)).distinct().withColumn(out, document_id(parent_collection, code_text(key)))
+    return child.join(parents, child[column] == F.col(key), "left").drop(key)
 
 
 def migrate_departments(departments: DataFrame) -> DataFrame:

@@ -88,17 +88,27 @@ class MonthlyTable:
         """Make ``rows`` the whole table, writing only the months that differ from the stored ones.
 
         Months are compared by their number of rows and a sum of row hashes, kept with each version.
+        The first version has nothing to compare with, so its hashes come from the written files,
+        which are cheaper to read than ``rows`` may be to compute.
         """
-        digest = F.concat_ws("_", F.count(F.lit(1)), F.sum(F.xxhash64(*self.schema.fieldNames()).cast("decimal(38,0)")))
-        found = {_partition(r[MONTH]): r["digest"] for r in rows.groupBy(MONTH).agg(digest.alias("digest")).collect()}
         latest = self.latest()
-        known = latest["digests"] if latest else {}
-        gone = set(latest["months"]) - set(found) if latest else set()
-        changed = {p for p, d in found.items() if known.get(p) != d}
-        name = F.concat(F.lit(f"{MONTH}="), F.coalesce(F.col(MONTH).cast("string"), F.lit(_partition(None).split("=")[1])))
-        self._commit(rows.where(name.isin(sorted(changed))), order, changed | gone, {p: found[p] for p in changed}, covers)
+        if latest is None:
+            self._commit(rows, order, None, None, covers)
+            return
+        found = self._digests(rows)
+        gone = set(latest["months"]) - set(found)
+        changed = {p for p, d in found.items() if latest["digests"].get(p) != d}
+        if changed != set(found):
+            name = F.concat(F.lit(f"{MONTH}="), F.coalesce(F.col(MONTH).cast("string"), F.lit(_partition(None).split("=")[1])))
+            rows = rows.where(name.isin(sorted(changed)))
+        self._commit(rows, order, changed | gone, {p: found[p] for p in changed}, covers)
+
+    def _digests(self, rows: DataFrame) -> dict[str, str]:
+        """What tells each month's rows from others: their number and a sum of their hashes."""
+        digest = F.concat_ws("_", F.count(F.lit(1)), F.sum(F.xxhash64(*self.schema.fieldNames()).cast("decimal(38,0)")))
+        return {_partition(r[MONTH]): r["digest"] for r in rows.groupBy(MONTH).agg(digest.alias("digest")).collect()}
 
-    def _commit(self, rows: DataFrame, order: list[str], replaced: set[str] | None, digests: dict[str, str], covers: str | None) -> None:
+    def _commit(self, rows: DataFrame, order: list[str], replaced: set[str] | None, digests: dict[str, str] | None, covers: str | None) -> None:
         latest, version = self.latest(), new_version()
         columns, written = [MONTH, *order], set()
         if replaced is None or replaced:
@@ -108,6 +118,9 @@ class MonthlyTable:
             files, path = hadoop_path(self.spark, folder)
             written = {s.getPath().getName() for s in files.listStatus(path) if s.isDirectory()}
             self._made |= {(version, p) for p in written}
+        if digests is None:
+            stored = self.spark.read.schema(StructType([*self.schema.fields, StructField(MONTH, DateType(), True)]))
+            digests = self._digests(stored.parquet(folder)) if written else {}
 
         def others(name: str) -> dict[str, str]:
             return {p: v for p, v in latest[name].items() if p not in replaced} if latest and replaced is not None else {}

@@ -7,6 +7,8 @@ import glob
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from isoterma import schemas
 from isoterma.operators import cleaning
 from isoterma.plans import backfill_jobs, load_jobs
@@ -104,3 +106,22 @@ def test_months_that_are_not_replaced_stay(spark, tmp_path):
     assert [r["id"] for r in table.read([february]).collect()] == ["4"] and table.months() == [february, january]
     table.replace(rows(), ["id"], [january, None])
     assert [r["id"] for r in table.read().collect()] == ["4"]
+
+
+def test_a_first_version_is_compared_by_its_files(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        computed.add(1)
+        return name
+
+    table = MonthlyTable(spark, str(tmp_path / "t"), schemas.SENSORES)
+    months = [("1", "A", dt.date(2024, 1, 1)), ("2", "B", dt.date(2024, 2, 1))]
+    rows = spark.createDataFrame(months, "id string, nombre string, mes date")
+    table.update(rows.withColumn("nombre", counted.asNondeterministic()("nombre")), ["id"])
+    # Once to find the ranges of the files and once to write them.
+    assert computed.value == 2 * len(months)
+    first = table.latest()
+    table.update(rows, ["id"])
+    assert table.latest()["months"] == first["months"] and table.latest()["digests"] == first["digests"]
