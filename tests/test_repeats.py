@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from isoterma import schemas
-from isoterma.operators import cleaning
+from isoterma.operators import cleaning, quality
 
 
 @pytest.fixture
@@ -21,3 +21,7 @@ def before_the_shuffle(df, capsys):
 
 def test_deduplication_groups_after_the_shuffle(feed, capsys):
     assert "Aggregate" not in before_the_shuffle(cleaning.deduplicate_raw_feed(feed), capsys)
+
+
+def test_source_rows_are_judged_after_the_shuffle(feed, capsys):
+    assert "Aggregate" not in before_the_shuffle(quality.judged_source_rows(feed), capsys)
