@@ -25,3 +25,7 @@ def test_deduplication_groups_after_the_shuffle(feed, capsys):
 
 def test_source_rows_are_judged_after_the_shuffle(feed, capsys):
     assert "Aggregate" not in before_the_shuffle(quality.judged_source_rows(feed), capsys)
+
+
+def test_the_quality_report_groups_after_the_shuffle(feed, capsys):
+    assert "Aggregate" not in before_the_shuffle(quality.feed_quality_report(feed), capsys)
