@@ -29,3 +29,7 @@ def test_source_rows_are_judged_after_the_shuffle(feed, capsys):
 
 def test_the_quality_report_groups_after_the_shuffle(feed, capsys):
     assert "Aggregate" not in before_the_shuffle(quality.feed_quality_report(feed), capsys)
+
+
+def test_duplicate_rates_group_after_the_shuffle(feed, capsys):
+    assert "Aggregate" not in before_the_shuffle(quality.duplicate_rate_by_station(feed), capsys)
