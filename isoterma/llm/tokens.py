@@ -15,6 +15,7 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 from itertools import count
 from typing import NamedTuple
 
@@ -27,8 +28,8 @@ from pyspark.sql.types import StringType, StructType
 
 from isoterma.llm.words import text_bytes
 
-#: Bytes of text in a block.
-BLOCK_BYTES = 12 << 20
+#: Bytes of text in a block. Smaller blocks repeat more words in the shuffle; larger ones take more memory in each worker.
+BLOCK_BYTES = 4 << 20
 #: Words that the tokenizer encodes in one call.
 CALL_WORDS = 1000
 
@@ -83,6 +84,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         yield _block(held)
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the machine: workers live on after a task, and Arrow would keep it for them."""
+    pa.default_memory_pool().release_unused()
+
+
 def _word_lists(buckets: int):
     """For each block and part of the word table: the words, and their numbers in the block."""
 
@@ -97,6 +103,7 @@ def _word_lists(buckets: int):
                 [pa.array([r[0] for r in rows], pa.int32()), pa.array([block.key] * len(rows), pa.int64()), *(pa.array([r[k] for r in rows], kind) for k, kind in ((1, pa.binary()), (2, pa.binary()), (3, pa.int64())))],
                 names=["bucket", "block", "numbers", "words", "size"],
             )
+        _return_memory()
 
     return run
 
@@ -106,6 +113,7 @@ def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = [pa.array([block.key], pa.int64()), pa.array([_pack(block.numbers)], pa.binary()), pa.array([None], pa.binary()), pa.array([None], pa.binary())]
         lists = [pa.array([block.ids.to_pylist()], pa.list_(pa.int64())), pa.array([block.counts], pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays([*values, *lists], names=["block", "numbers", "lengths", "ids", "doc_ids", "counts"])
+    _return_memory()
 
 
 def _ids_of(ids: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> tuple[bytes, bytes]:
@@ -115,21 +123,29 @@ def _ids_of(ids: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> tuple[by
     return _pack(lengths[words]), _pack(ids[np.arange(len(shift)) + shift])
 
 
+@cache
+def _tokenizer(file: str):
+    """The tokenizer of a file, read once in each worker: reading it in every task makes workers grow."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _encode_words(tokenizer_file: str):
     """Encode one part of the word table: each distinct word once, for all blocks that have it."""
 
     def run(table: pa.Table) -> pa.Table:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        lists = [pa.decompress(w, n, codec="zstd", asbytes=True).split(b"\n") for w, n in zip(table["words"].to_pylist(), table["size"].to_pylist(), strict=True)]
+        tokenizer = _tokenizer(tokenizer_file)
         places: dict[bytes, int] = defaultdict(count().__next__)
-        wanted = [np.fromiter(map(places.__getitem__, words), np.int64, len(words)) for words in lists]
+        # One block's list at a time: together they hold each word many times.
+        lists = (pa.decompress(w.as_py(), n.as_py(), codec="zstd", asbytes=True).split(b"\n") for w, n in zip(table["words"], table["size"], strict=True))
+        wanted = [np.fromiter(map(places.__getitem__, words), np.uint32, len(words)) for words in lists]
         distinct, ids, lengths = list(places), array("I"), array("I")
-        del lists, places
+        del places
         for first in range(0, len(distinct), CALL_WORDS):
             for found in tokenizer.encode_batch_fast([w.decode() for w in distinct[first : first + CALL_WORDS]], add_special_tokens=False):
                 ids.extend(found.ids)
@@ -202,6 +218,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 texts = [" ".join(map(piece, np.frombuffer(x, "<u4").tolist())) for x in part["ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
+        _return_memory()
 
     return kept.mapInArrow(run, StructType([*kept.schema.fields]).add("decoded", StringType()))
 

@@ -10,6 +10,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,6 +230,18 @@ def test_tokens_equal_the_tokenizers(spark):
         assert found[i].decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_token_blocks_stay_small():
+    texts = [f"{i} " * 500_000 for i in range(10)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(10)), "text": texts})
+    blocks = list(tokens._blocks(iter([batch])))
+    assert [i for b in blocks for i in b.ids.to_pylist()] == list(range(10))
+    assert max(len(b.ids) for b in blocks) <= 5
+
+
+def test_tokenizers_are_read_once_in_a_worker():
+    assert tokens._tokenizer(tokens.default_tokenizer()) is tokens._tokenizer(tokens.default_tokenizer())
+
+
 def test_archives_give_back_every_page(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "RANGE_BYTES", 700)
     pages = [(i, f"http://a.example/{i}", bytes(random.Random(i % 30).randbytes(400))) for i in range(40)] + [(50, None, None), (51, "", b"")]
