@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from isoterma.llm.words import NON_WORD, row_groups, text_bytes
+from isoterma.llm.words import NON_WORD, return_memory, row_groups, text_bytes
 
 #: Entries of a language's table of letter sequences, as a power of two.
 TABLE_BITS = 16
@@ -81,6 +81,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, found in counts.items():
         codes = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array([language] * len(codes), pa.string()), pa.array(codes, pa.int64()), pa.array(found[codes], pa.int64())], names=["lang", "code", "n"])
+    return_memory()
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
@@ -214,6 +215,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, least_share: float
                 shares = known_shares(texts[lo:hi], shared.value)
                 keep += [bool(s > 0 and s >= least_share) and any(c.isalpha() for c in t.decode()) for t, s in zip(texts[lo:hi], shares, strict=True)]
             yield batch.filter(pa.array(keep, pa.bool_()))
+        return_memory()
 
     return docs.mapInArrow(run, docs.schema)
 

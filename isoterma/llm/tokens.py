@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from isoterma.llm.words import text_bytes
+from isoterma.llm.words import return_memory, text_bytes
 
 #: Bytes of text in a block. Smaller blocks repeat more words in the shuffle; larger ones take more memory in each worker.
 BLOCK_BYTES = 4 << 20
@@ -84,11 +84,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         yield _block(held)
 
 
-def _return_memory() -> None:
-    """Give freed memory back to the machine: workers live on after a task, and Arrow would keep it for them."""
-    pa.default_memory_pool().release_unused()
-
-
 def _word_lists(buckets: int):
     """For each block and part of the word table: the words, and their numbers in the block."""
 
@@ -103,7 +98,7 @@ def _word_lists(buckets: int):
                 [pa.array([r[0] for r in rows], pa.int32()), pa.array([block.key] * len(rows), pa.int64()), *(pa.array([r[k] for r in rows], kind) for k, kind in ((1, pa.binary()), (2, pa.binary()), (3, pa.int64())))],
                 names=["bucket", "block", "numbers", "words", "size"],
             )
-        _return_memory()
+        return_memory()
 
     return run
 
@@ -113,7 +108,7 @@ def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = [pa.array([block.key], pa.int64()), pa.array([_pack(block.numbers)], pa.binary()), pa.array([None], pa.binary()), pa.array([None], pa.binary())]
         lists = [pa.array([block.ids.to_pylist()], pa.list_(pa.int64())), pa.array([block.counts], pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays([*values, *lists], names=["block", "numbers", "lengths", "ids", "doc_ids", "counts"])
-    _return_memory()
+    return_memory()
 
 
 def _ids_of(ids: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> tuple[bytes, bytes]:
@@ -151,6 +146,8 @@ def _encode_words(tokenizer_file: str):
                 ids.extend(found.ids)
                 lengths.append(len(found.ids))
         packed = [_ids_of(np.frombuffer(ids, np.uint32), np.frombuffer(lengths, np.uint32), w) for w in wanted]
+        del distinct, ids, lengths, wanted
+        return_memory()
         empty = pa.nulls(len(table), pa.list_(pa.int64()))
         return pa.table([table["block"], table["numbers"], pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary()), empty, empty], names=["block", "numbers", "lengths", "ids", "doc_ids", "counts"])
 
@@ -175,6 +172,8 @@ def _join_positions(table: pa.Table) -> pa.Table:
                 doc_ids.append(doc_id)
                 encoded.append(b"".join(map(by_number.__getitem__, numbers[at : at + words].tolist())))
                 at += words
+    del rows, by_number
+    return_memory()
     return pa.table([pa.array(doc_ids, pa.int64()), pa.array(encoded, pa.binary())], names=["doc_id", "ids"])
 
 
@@ -218,7 +217,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 texts = [" ".join(map(piece, np.frombuffer(x, "<u4").tolist())) for x in part["ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
-        _return_memory()
+        return_memory()
 
     return kept.mapInArrow(run, StructType([*kept.schema.fields]).add("decoded", StringType()))
 

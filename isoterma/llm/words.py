@@ -7,6 +7,7 @@ its bytes, mixed afterwards; two words share a hash with probability 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -84,6 +85,14 @@ def hash_words(data: np.ndarray, separators: np.ndarray = WHITE_SPACE) -> tuple[
     return np.concatenate(hashes), np.concatenate(starts)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the machine: Python workers live on after a task, and would keep it for the next."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; null counts as empty."""
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]

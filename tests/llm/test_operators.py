@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isoterma.llm import decontamination, embeddings, extraction, language, lines, minhash, passages, tokens, toxicity, warc
+from isoterma.llm.words import return_memory
 
 ODD = [(900, None), (901, ""), (902, "  \n "), (903, "one"), (None, "no id here at all my friend"), (904, "!!! ???")]
 
@@ -238,6 +240,19 @@ def test_token_blocks_stay_small():
     assert max(len(b.ids) for b in blocks) <= 5
 
 
+def test_freed_memory_goes_back_to_the_machine():
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    # The last array stands after the others on the heap, which cannot shrink from its end then.
+    arrays = [np.ones(8_000) for _ in range(3_000)]
+    last, held = arrays[-1], resident()
+    del arrays
+    return_memory()
+    assert held - resident() > 100e6
+    assert last.all()
+
+
 def test_tokenizers_are_read_once_in_a_worker():
     assert tokens._tokenizer(tokens.default_tokenizer()) is tokens._tokenizer(tokens.default_tokenizer())
 
